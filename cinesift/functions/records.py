@@ -42,6 +42,26 @@ def parse_variant_map(record: Column) -> Column:
     return F.from_json(record, VARIANT_MAP)
 
 
+def last_entries(m: Column) -> Column:
+    """The entries of a map with repeated keys reduced to each key's last one.
+
+    JSON parsing keeps a repeated key as several map entries; a record whose
+    keys are all distinct (the usual case) is passed through untouched.
+    """
+    entries = F.map_entries(m)
+    keys = F.map_keys(m)
+    last_only = F.filter(
+        entries,
+        lambda e, i: ~F.array_contains(
+            F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(0))), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
+
+
+def last_wins(m: Column) -> Column:
+    """A map whose repeated keys keep only their last value."""
+    return F.map_from_entries(last_entries(m))
+
+
 def kind_map(variant_map: Column) -> Column:
     """Key -> JSON type map from a variant map, the last occurrence of a
     repeated key winning.
@@ -49,15 +69,9 @@ def kind_map(variant_map: Column) -> Column:
     Apply it to a column computed in an earlier projection: the expression
     refers to its input several times.
     """
-    entries = F.map_entries(variant_map)
-    keys = F.map_keys(variant_map)
-    last_only = F.filter(
-        entries,
-        lambda e, i: ~F.array_contains(
-            F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(0))), e["key"]))
     return F.map_from_entries(
-        F.transform(last_only, lambda e: F.struct(e["key"].alias("key"),
-                                                  variant_kind(e["value"]).alias("value"))))
+        F.transform(last_entries(variant_map),
+                    lambda e: F.struct(e["key"].alias("key"), variant_kind(e["value"]).alias("value"))))
 
 
 def has_key(rec: Column, key: str) -> Column:

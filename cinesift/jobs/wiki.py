@@ -90,7 +90,7 @@ def wiki_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_wiki(spark, data_dir)
     rec = R.parse_text_map(F.col("record"))
     flags = raw.select(rec.alias("rec"), R.parse_variant_map(F.col("record")).alias("vmap"))
-    flags = flags.select("rec", R.kind_map(F.col("vmap")).alias("kinds"))
+    flags = flags.select(R.last_wins(F.col("rec")).alias("rec"), R.kind_map(F.col("vmap")).alias("kinds"))
     director = (F.map_contains_key("rec", F.lit(W.DIRECTOR_KEYS[0])) |
                 F.map_contains_key("rec", F.lit(W.DIRECTOR_KEYS[1])))
     dl = F.coalesce(director & F.map_contains_key("rec", F.lit(W.LINK_KEY)), F.lit(False))

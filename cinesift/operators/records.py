@@ -15,7 +15,7 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     """Long form: one row per record and key: ``pos, key, value_type, value``."""
     return parsed.select(
         "pos", F.explode("rec").alias("key", "value"), "kinds"
-    ).select("pos", "key", F.col("kinds").getItem(F.col("key")).alias("value_type"), "value")
+    ).select("pos", "key", F.col("kinds")[F.col("key")].alias("value_type"), "value")
 
 
 def records_to_table(parsed: DataFrame, keys: list[str] | None = None,

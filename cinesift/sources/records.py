@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.functions.records import kind_map, parse_text_map, parse_variant_map
+from cinesift.functions.records import kind_map, last_wins, parse_text_map, parse_variant_map
 from cinesift.operators.filters import keep_rows
 
 REASON_INVALID = "invalid_json"
@@ -32,9 +32,10 @@ def parse_records(raw: DataFrame, pos: str = "pos", record: str = "record",
     if with_kinds:
         cols.append(parse_variant_map(F.col(record)).alias("vmap"))
     kept = keep_rows(raw.select(*cols), F.col("rec").isNotNull())
+    out = [F.col("pos"), last_wins(F.col("rec")).alias("rec")]
     if with_kinds:
-        kept = kept.select("pos", "rec", kind_map(F.col("vmap")).alias("kinds"))
-    return kept
+        out.append(kind_map(F.col("vmap")).alias("kinds"))
+    return kept.select(*out)
 
 
 def quarantine_records(raw: DataFrame, pos: str = "pos", record: str = "record") -> DataFrame:

@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Building a plan makes hundreds of small Python-to-JVM calls; recording a
+    # Python call site for each one roughly doubles the time to build a job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

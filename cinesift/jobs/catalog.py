@@ -23,8 +23,10 @@ def clean_catalog_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def clean_catalog_tolerant_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure report of the tolerant cleaning: ``column_name, failures``."""
+def tolerant_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tolerant cleaning reports beside its table: for id and
+    popularity, the non-null kept values that do not convert
+    (``column_name, failures``)."""
     _table, report = C.clean_catalog_tolerant(load_catalog(spark, data_dir))
     return report
 

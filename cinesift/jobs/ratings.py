@@ -74,3 +74,22 @@ def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str) -> DataF
 def approx_most_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films holding at least 1% of all ratings, with their counts."""
     return frequent_keys(load_ratings(spark, data_dir), "movieId", 0.01, name="ratings")
+
+
+def rating_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per calendar year (UTC) of their timestamp: ``year, ratings,
+    half_star`` (ratings that are not a whole number of stars) and ``raters``
+    (distinct known users).  Shows when half stars appear and how activity
+    grows; rows without a timestamp form the null year.
+
+    Distinct raters are counted by first reducing to one row per (year, user),
+    which combines map-side like the other counts.
+    """
+    r = load_ratings(spark, data_dir)
+    year = F.year(epoch_to_timestamp(F.col("timestamp"))).alias("year")
+    per_user = (r.groupBy(year, F.col("userId"))
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.count_if(F.col("rating") != F.floor(F.col("rating"))).alias("h")))
+    return (per_user.groupBy("year")
+            .agg(F.sum("n").cast("bigint").alias("ratings"), F.sum("h").cast("bigint").alias("half_star"),
+                 F.count("userId").alias("raters")))

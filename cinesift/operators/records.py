@@ -51,18 +51,27 @@ def remove_keys(rec: Column, keys: list[str]) -> Column:
     return F.map_filter(rec, lambda k, v: ~F.array_contains(wanted, k))
 
 
-def first_present(m: Column, sources: list[str]) -> Column:
-    """Value of the first listed key present in ``m`` (even a null value)."""
-    out = None
-    for k in sources:
-        cond = F.map_contains_key(m, F.lit(k))
-        out = F.when(cond, m.getItem(k)) if out is None else out.when(cond, m.getItem(k))
-    return out
-
-
-def present_keys(m: Column, sources: list[str]) -> Column:
-    """The listed keys present in ``m``, in the listed order."""
-    return F.filter(F.array(*[F.lit(k) for k in sources]), lambda k: F.map_contains_key(m, k))
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def first_present(m: str, sources: list[str]) -> Column:
+    """Value of the first listed key present in map column ``m`` (even a null
+    value); null when none is present.
+
+    Written as one SQL expression: a precedence chain over many keys would
+    otherwise cost one Python-to-JVM call per term when the plan is built.
+    """
+    branches = " ".join(f"WHEN map_contains_key({m}, {sql_string(k)}) THEN {m}[{sql_string(k)}]"
+                        for k in sources)
+    return F.expr(f"CASE {branches} END")
+
+
+def present_keys(m: str, sources: list[str]) -> Column:
+    """The listed keys present in map column ``m``, in the listed order."""
+    keys = ", ".join(sql_string(k) for k in sources)
+    return F.expr(f"filter(array({keys}), k -> map_contains_key({m}, k))")
 
 
 def key_case_clashes(parsed: DataFrame) -> DataFrame:

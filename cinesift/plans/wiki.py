@@ -77,7 +77,7 @@ def filter_film_records(parsed: DataFrame) -> DataFrame:
 def merged(target: str) -> tuple[Column, Column]:
     """(text, kind) of a merged field: the highest-ranked source key present."""
     sources = ALIASES[target][1]
-    return first_present(F.col("rec"), sources), first_present(F.col("kinds"), sources)
+    return first_present("rec", sources), first_present("kinds", sources)
 
 
 def raw(key: str) -> tuple[Column, Column]:
@@ -86,13 +86,13 @@ def raw(key: str) -> tuple[Column, Column]:
 
 def merge_alias_keys(parsed: DataFrame) -> DataFrame:
     """``pos`` and the ten merged fields as text."""
-    return parsed.select("pos", *[first_present(F.col("rec"), ALIASES[t][1]).alias(t) for t in ALIASES])
+    return parsed.select("pos", *[first_present("rec", ALIASES[t][1]).alias(t) for t in ALIASES])
 
 
 def alias_conflicts(parsed: DataFrame) -> DataFrame:
     """Records where two or more source keys compete for one merged field:
     ``pos, target, keys`` (present keys, highest precedence first)."""
-    items = F.array(*[F.struct(F.lit(t).alias("target"), present_keys(F.col("rec"), ALIASES[t][1]).alias("keys"))
+    items = F.array(*[F.struct(F.lit(t).alias("target"), present_keys("rec", ALIASES[t][1]).alias("keys"))
                       for t in ALIASES])
     clashing = F.filter(items, lambda x: F.size(x["keys"]) >= 2)
     return (parsed.select("pos", F.explode(clashing).alias("c"))
@@ -225,8 +225,8 @@ def resolved_field_presence(parsed: DataFrame) -> DataFrame:
         F.map_entries(F.map_filter(F.col("rec"), lambda k, v: ~F.array_contains(consumed_arr, k))),
         lambda e: F.struct(e["key"].alias("field"), e["value"].isNotNull().alias("non_null")))
     targets = F.array(*[
-        F.struct(F.lit(key).alias("field"), first_present(F.col("rec"), srcs).isNotNull().alias("non_null"),
-                 F.size(present_keys(F.col("rec"), srcs)).alias("n"))
+        F.struct(F.lit(key).alias("field"), first_present("rec", srcs).isNotNull().alias("non_null"),
+                 F.size(present_keys("rec", srcs)).alias("n"))
         for key, srcs in ALIASES.values()])
     present_targets = F.transform(F.filter(targets, lambda x: x["n"] > 0),
                                   lambda x: F.struct(x["field"].alias("field"), x["non_null"].alias("non_null")))

@@ -19,6 +19,7 @@ JOBS = {
     "duplicate_rating_rows": ratings.duplicate_rating_rows,
     "orphan_ratings": ratings.orphan_ratings,
     "approx_most_rated_films": ratings.approx_most_rated_films,
+    "rating_activity_by_year": ratings.rating_activity_by_year,
     "adult_value_counts": catalog.adult_value_counts,
     "video_value_counts": catalog.video_value_counts,
     "catalog_domain_violations": catalog.catalog_domain_violations,

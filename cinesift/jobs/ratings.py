@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions.casts import epoch_to_timestamp
-from cinesift.operators.aggregates import group_count, value_counts
-from cinesift.operators.approx import approx_distinct_per_key, approx_quantiles, frequent_keys
+from cinesift.operators.aggregates import distinct_per_key, group_count, value_counts
+from cinesift.operators.approx import approx_quantiles, frequent_keys
 from cinesift.operators.profile import describe_numeric, histogram
 from cinesift.plans import catalog as C
 from cinesift.plans import movies as M
@@ -68,7 +68,14 @@ def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_per_key(load_ratings(spark, data_dir), "movieId", "userId", "raters", rsd=0.01)
+    """Distinct known raters per film, counted exactly.
+
+    HyperLogLog++ (``approx_count_distinct``) keeps a dense sketch per film in
+    every task and, even at 1% relative error, misses small counts by more
+    than one; exact counting over distinct (film, user) pairs meets any error
+    bound and spreads the hot film across reducers.
+    """
+    return distinct_per_key(load_ratings(spark, data_dir), "movieId", "userId", "raters")
 
 
 def approx_most_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.session import new_run_dir
-from cinesift.sources.tables import RATINGS_SCHEMA, RATINGS_TABLE, WIKI_TABLE, table_path
+from cinesift.sources.tables import RATINGS_SCHEMA, RATINGS_TABLE, WIKI_SCHEMA, WIKI_TABLE, table_path
 from cinesift.streaming.ratings import start_rating_distribution, start_raw_load
 from cinesift.streaming.sources import parquet_stream
 from cinesift.streaming.wiki import start_wiki_dedup
 
-WIKI_SCHEMA = "pos BIGINT, record STRING"
-
-
 def stream_ratings_load(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Ratings streamed raw into a table; returns the table."""
     base = base or new_run_dir(spark, "stream-ratings")

@@ -74,3 +74,14 @@ def stage_counts(stages: list[tuple[str, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def distinct_per_key(df: DataFrame, key: str, counted: str, name: str) -> DataFrame:
+    """Exact number of distinct non-null ``counted`` per non-null ``key``.
+
+    Two aggregates: rows are first reduced to distinct (key, value) pairs,
+    shuffled on both columns so a hot key spreads over all reducers, then
+    counted per key.  A key whose values are all null gets 0.
+    """
+    pairs = df.where(col(key).isNotNull()).select(col(key), col(counted)).distinct()
+    return pairs.groupBy(col(key)).agg(F.count(col(counted)).alias(name))

@@ -27,6 +27,10 @@ CATALOG_COLUMNS = [
     "spoken_languages", "status", "tagline", "title", "video", "vote_average", "vote_count",
 ]
 RATINGS_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
+WIKI_SCHEMA = "pos BIGINT, record STRING"
+# Declared schemas spare each read a pass over the Parquet footers when the
+# plan is built.
+CATALOG_SCHEMA = ", ".join(f"`{c}` STRING" for c in CATALOG_COLUMNS)
 RATINGS_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
 
@@ -56,7 +60,7 @@ def read_wiki_records(spark: SparkSession, path: str) -> DataFrame:
         return scan_json_records(spark, path, lines=True)
     if fmt == "json":
         return scan_json_records(spark, path, lines=False)
-    return spark.read.parquet(path).select("pos", "record")
+    return spark.read.schema(WIKI_SCHEMA).parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +68,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     if _format(path) == "csv":
         df = scan_csv(spark, path)
     else:
-        df = spark.read.parquet(path)
+        return spark.read.schema(CATALOG_SCHEMA).parquet(path)
     return df.select(*[F.col(c).cast("string").alias(c) for c in CATALOG_COLUMNS])
 
 
@@ -72,9 +76,7 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """The raw ratings log with schema ``userId, movieId, rating, timestamp``."""
     if _format(path) == "csv":
         return scan_csv(spark, path, schema=RATINGS_SCHEMA, multiline=False)
-    df = spark.read.parquet(path)
-    return df.select(F.col("userId").cast("bigint"), F.col("movieId").cast("bigint"),
-                     F.col("rating").cast("double"), F.col("timestamp").cast("bigint"))
+    return spark.read.schema(RATINGS_SCHEMA).parquet(path)
 
 
 def table_path(data_dir: str, table: str) -> str:

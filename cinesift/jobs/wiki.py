@@ -148,7 +148,7 @@ def non_string_wiki_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_sparse_wiki_keys(spark: SparkSession, data_dir: str, max_null_fraction: float = 0.9) -> DataFrame:
     """Which fields of the cleaned wiki records are dense enough to keep."""
     kept = _kept(spark, data_dir)
-    n = kept.select(F.count(F.lit(1))).scalar()
+    n = F.lit(kept.count())
     presence = W.resolved_field_presence(kept)
     per = presence.groupBy("field").agg(F.count_if("non_null").alias("non_null"))
     return per.select("field", (n - F.col("non_null")).alias("null_count"), n.alias("rows"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.functions.casts import DECIMAL_TEXT, INTEGER_TEXT, NON_FINITE_TEXT, converts
+from cinesift.functions.casts import DECIMAL_TEXT, INTEGER_TEXT, converts
 from cinesift.operators.names import col
 
 
@@ -88,33 +88,36 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
 
     A value belongs to the bin with ``lower <= v < upper`` (bounds computed as
     ``lo + k * width``), the last bin also holding the maximum; empty bins are
-    listed with 0.  When min equals max the range is widened by 0.5 each side.
-    min and max come from a scalar subquery, so no join or driver round trip
-    is needed to attach them to the rows.
+    listed with 0.  When min equals max the range is widened by 0.5 each side;
+    with no values there are no rows.  Min and max come from one small
+    aggregate whose single row is read first; the counting is then one pass
+    with a map-side combined count per bin.
     """
+    spark = df.sparkSession
     v = col(column).cast("double")
     base = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    stats = base.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
-    bounds = stats.select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    width = (hi - lo) / F.lit(bins)
-    guess = F.least(F.greatest(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(1)),
+    lo, hi = base.agg(F.min("v"), F.max("v")).first()
+    schema = "bin int, lower double, upper double, count bigint"
+    if lo is None:
+        return spark.createDataFrame([], schema)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
+    x = F.col("v")
+    guess = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(1)),
                     F.lit(bins))
-    low_of = lambda b: lo + (b - 1) * width
-    adjusted = (F.when((guess > 1) & (F.col("v") < low_of(guess)), guess - 1)
-                .when((guess < bins) & (F.col("v") >= low_of(guess + 1)), guess + 1)
+
+    def low_of(b):
+        return F.lit(lo) + (b - 1) * F.lit(width)
+
+    adjusted = (F.when((guess > 1) & (x < low_of(guess)), guess - 1)
+                .when((guess < bins) & (x >= low_of(guess + 1)), guess + 1)
                 .otherwise(guess))
     counts = base.select(adjusted.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    spine = bounds.where(F.col("lo").isNotNull()).select(
-        "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    w = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (spine.join(counts, "bin", "left")
-            .select(F.col("bin").cast("int").alias("bin"),
-                    (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
-                    (F.col("lo") + F.col("bin") * w).alias("upper"),
+            .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"))
             .orderBy("bin"))
 
@@ -149,7 +152,8 @@ def infer_text_types(df: DataFrame, true_false: tuple[str, str] = ("True", "Fals
 
     BOOLEAN: no nulls and every value exactly one of ``true_false``.  BIGINT:
     no nulls and every value an optional minus sign and digits.  DOUBLE: every
-    non-null value a decimal number, or all values null.  Otherwise STRING.
+    non-null value a decimal number (digits with optional sign, point and
+    exponent; not NaN or infinity), or all values null.  Otherwise STRING.
     Returns ``column_name, inferred_type, nulls``.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -158,7 +162,7 @@ def infer_text_types(df: DataFrame, true_false: tuple[str, str] = ("True", "Fals
         aggs += [F.count(v).alias(f"__n{i}"),
                  F.count_if(v.isin(*true_false)).alias(f"__b{i}"),
                  F.count_if(v.rlike(INTEGER_TEXT)).alias(f"__i{i}"),
-                 F.count_if(v.rlike(DECIMAL_TEXT) | v.rlike(NON_FINITE_TEXT)).alias(f"__d{i}")]
+                 F.count_if(v.rlike(DECIMAL_TEXT)).alias(f"__d{i}")]
     agg = df.agg(*aggs)
     rows = F.col("__rows")
     items = []

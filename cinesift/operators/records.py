@@ -94,7 +94,7 @@ def key_census(parsed: DataFrame) -> DataFrame:
 def key_presence(parsed: DataFrame) -> DataFrame:
     """Per key: ``records`` (all parsed records), ``present``, ``non_null`` and
     ``null_count = records - non_null``."""
-    total = parsed.select(F.count(F.lit(1))).scalar()
+    total = F.lit(parsed.count())
     per_key = (parsed.select(F.explode("rec").alias("key", "value"))
                .groupBy("key").agg(F.count(F.lit(1)).alias("present"),
                                    F.count("value").alias("non_null")))

@@ -18,7 +18,7 @@ def slice_rows(df: DataFrame, order_by: str, n: int, offset: int = 0,
     runs over those few rows only.
     """
     if from_end:
-        total = df.select(F.count(F.lit(1))).scalar()
+        total = F.lit(df.count())
         picked = df.orderBy(F.desc(order_by)).offset(offset).limit(n)
         ranked = picked.withColumn("__r", F.row_number().over(Window.orderBy(F.desc(order_by))))
         rank = total - F.col("__r") - F.lit(offset)

@@ -214,3 +214,59 @@ def clean_wiki(rows):
         if tid not in first:
             first[tid] = (pos, rec)
     return [clean_row(pos, rec) for pos, rec in first.values()]
+
+
+def kept_films(rows):
+    """(pos, record) of the first film record per title id."""
+    first = {}
+    for pos, text in sorted(rows):
+        rec = parse(text)
+        if rec is None or not is_film(rec):
+            continue
+        first.setdefault(title_id(rec), (pos, rec))
+    return sorted(first.values(), key=lambda x: x[0])
+
+
+def texts(value):
+    k = kind(value)
+    return joined(value) if k in ("string", "array") else None
+
+
+def coverage(values, patterns, flags=re.IGNORECASE):
+    ts = [t for t in values if t is not None]
+    hits = [[bool(re.search(p, t, flags)) for p in patterns] for t in ts]
+    return {"total": len(ts), "form_one": sum(h[0] for h in hits), "form_two": sum(h[1] for h in hits),
+            "both": sum(all(h) for h in hits), "neither": sum(not any(h) for h in hits)}
+
+
+def collapse(t):
+    return re.sub(r"\$.*[-—–](?![a-z])", "$", t)
+
+
+def uncite(t):
+    return re.sub(r"\[\d+\]\s*", "", t)
+
+
+TARGET_KEYS = {"writers": "Writer(s)", "release_date": "Release date", "producers": "Producer(s)",
+               "production_companies": "Production company(s)", "composers": "Composer(s)",
+               "country": "Country", "director": "Director", "distributor": "Distributor",
+               "editors": "Editor(s)", "running_time": "Running time"}
+
+
+def resolved(rec):
+    """A record after alias resolution and alternate-title gathering."""
+    out = dict(rec)
+    alt = {}
+    for k in ALT:
+        if k in out:
+            alt[k] = out.pop(k)
+    for target, srcs in ALIASES.items():
+        present = [k for k in srcs if k in rec]
+        for k in srcs:
+            out.pop(k, None)
+        if present:
+            out[TARGET_KEYS[target]] = rec[present[0]]
+    if alt:
+        out["alt_titles"] = alt
+    out["imdb_id"] = title_id(rec)
+    return out

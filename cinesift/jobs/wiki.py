@@ -244,3 +244,16 @@ def parse_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                         (F.col(f"{n}__p") - F.col(f"{n}__ok")).alias("unparsed"))
                                for n in fields]))
     return agg.select(rows.alias("s")).select("s.field", "s.present", "s.parsed", "s.unparsed")
+
+
+def wiki_alt_title_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many kept film records hold each alternate-title key, and how many
+    of those values are not plain strings: ``key, records, non_string``.
+    Shows which keys the alternate-title map actually gathers."""
+    kept = _kept(spark, data_dir)
+    alt = F.array(*[F.lit(k) for k in W.ALT_TITLE_KEYS])
+    entries = F.filter(F.map_entries("kinds"), lambda e: F.array_contains(alt, e["key"]))
+    return (kept.select(F.explode(entries).alias("e"))
+            .groupBy(F.col("e.key").alias("key"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(F.col("e.value") != "string").alias("non_string")))

@@ -127,3 +127,15 @@ def test_alias_conflicts_alt_titles_and_clashes(spark, case):
             if len(ks) >= 2:
                 clashes[(p, f)] = sorted(ks)
     assert {(r.pos, r.folded): r["keys"] for r in WJ.wiki_key_case_clashes(spark, d).collect()} == clashes
+
+
+def test_alt_title_census(spark, case):
+    d, rows, kept = case
+    want = {}
+    for _, r in kept:
+        for k in B.ALT:
+            if k in r:
+                n, odd = want.get(k, (0, 0))
+                want[k] = (n + 1, odd + (B.kind(r[k]) != "string"))
+    got = {r.key: (r.records, r.non_string) for r in WJ.wiki_alt_title_census(spark, d).collect()}
+    assert got == want

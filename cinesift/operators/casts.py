@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.functions.casts import cast_or_null, converts
+from cinesift.functions.casts import backfill_zero, cast_or_null, cast_strict, converts
 from cinesift.operators.names import col
 
 
@@ -27,3 +27,19 @@ def cast_or_keep(df: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataF
     report = spark.createDataFrame([(c, failures[c]) for c in names],
                                    "column_name string, failures bigint")
     return out, report
+
+
+def fill_zero(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace null with 0 in the chosen columns."""
+    return df.withColumns({c: F.coalesce(col(c), F.lit(0)).cast(dict(df.dtypes)[c]) for c in columns})
+
+
+def backfill_zeros(df: DataFrame, primary: str, fallback: str) -> DataFrame:
+    """Take ``fallback`` where ``primary`` equals 0, then drop ``fallback``.
+    A null primary stays null; 0 with a null fallback becomes null."""
+    return df.withColumn(primary, backfill_zero(col(primary), col(fallback))).drop(fallback)
+
+
+def to_date_column(df: DataFrame, column: str) -> DataFrame:
+    """Convert ``yyyy-MM-dd`` text to DATE; null stays null, bad text fails."""
+    return df.withColumn(column, cast_strict(col(column), "date", column))

@@ -97,3 +97,10 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     computed once.
     """
     return df.select(F.inline(F.when(condition, F.array(F.struct(*[col(c) for c in df.columns])))))
+
+
+def non_string_cells(df: DataFrame, kind: str, value: str) -> DataFrame:
+    """Rows whose JSON value (type in ``kind``, text in ``value``) is present,
+    not null and not a plain string: lists, numbers, booleans, objects."""
+    k = col(kind)
+    return df.where(k.isNotNull() & ~k.isin("string", "null"))

@@ -174,3 +174,25 @@ def infer_text_types(df: DataFrame, true_false: tuple[str, str] = ("True", "Fals
                 .otherwise("STRING"))
         items.append((c, [kind, rows - n]))
     return _unpivot(agg, items, ["column_name", "inferred_type", "nulls"])
+
+
+def schema_profile(df: DataFrame) -> DataFrame:
+    """Field names of a fixed table, sorted, with their types (for records
+    with varying keys use ``operators.records.key_census``)."""
+    rows = sorted((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")
+
+
+def compare_sources(df: DataFrame, x: str, y: str, bin_width: float,
+                    x_below: float | None = None) -> DataFrame:
+    """Two sources' values of one quantity as 2-D cell counts (a scatter plot
+    as a table).  ``x_below`` keeps rows whose unfilled ``x`` is below it;
+    null numbers then count as 0.  Date columns are compared by year."""
+    types = dict(df.dtypes)
+    if types[x] == "date" and types[y] == "date":
+        kept = df.where(col(x).isNotNull() & col(y).isNotNull())
+        return (kept.groupBy(F.year(col(x)).alias("x_year"), F.year(col(y)).alias("y_year"))
+                .agg(F.count(F.lit(1)).alias("pairs")))
+    if x_below is not None:
+        df = df.where(col(x) < F.lit(x_below))
+    return grid_counts(df, F.coalesce(col(x), F.lit(0.0)), F.coalesce(col(y), F.lit(0.0)), bin_width)

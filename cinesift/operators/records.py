@@ -74,6 +74,12 @@ def present_keys(m: str, sources: list[str]) -> Column:
     return F.expr(f"filter(array({keys}), k -> map_contains_key({m}, k))")
 
 
+def merge_aliases(df: DataFrame, renames: dict[str, list[str]], rec: str = "rec") -> DataFrame:
+    """Add one text column per target (name -> source keys, highest precedence
+    first): the value of the first source key present, even a null value."""
+    return df.withColumns({target: first_present(rec, sources) for target, sources in renames.items()})
+
+
 def key_case_clashes(parsed: DataFrame) -> DataFrame:
     """Groups of keys in one record equal after lower-casing but spelt apart:
     ``pos, folded, keys`` (spellings sorted by code point)."""

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 def explode_records(parsed: DataFrame) -> DataFrame:
     """Long form: one row per record and key: ``pos, key, value_type, value``."""
-    return parsed.select(
-        "pos", F.explode("rec").alias("key", "value"), "kinds"
-    ).select("pos", "key", F.col("kinds")[F.col("key")].alias("value_type"), "value")
+    rows = F.transform(F.map_entries("rec"), lambda e: F.struct(
+        e["key"].alias("key"), F.col("kinds")[e["key"]].alias("value_type"), e["value"].alias("value")))
+    return parsed.select("pos", F.inline(rows))
 
 
 def records_to_table(parsed: DataFrame, keys: list[str] | None = None,

@@ -139,3 +139,33 @@ def test_alt_title_census(spark, case):
                 want[k] = (n + 1, odd + (B.kind(r[k]) != "string"))
     got = {r.key: (r.records, r.non_string) for r in WJ.wiki_alt_title_census(spark, d).collect()}
     assert got == want
+
+
+def test_per_record_parsers_and_key_profiles(spark, case):
+    d, rows, kept = case
+    valid = {p: B.parse(t) for p, t in rows}
+    valid = {p: r for p, r in valid.items() if r is not None}
+    box = {r.pos: r.box_office for r in WJ.parse_box_office(spark, d).collect()}
+    assert box == {p: B.money(B.texts(r.get("Box office", B.MISSING))) for p, r in valid.items()}
+    bud = {r.pos: r.budget for r in WJ.parse_budget(spark, d).collect()}
+    assert bud == {p: B.budget(B.texts(r.get("Budget", B.MISSING))) for p, r in valid.items()}
+    dates = {r.pos: r.release_date for r in WJ.parse_release_dates(spark, d).collect()}
+    assert dates == {p: B.release_date(B.texts(B.merged(r, "release_date"))) for p, r in valid.items()}
+    ids = {r.pos: r.imdb_id for r in WJ.extract_imdb_ids(spark, d).collect()}
+    assert ids == {p: B.title_id(r) for p, r in valid.items()}
+    dedup = {r.pos: r.imdb_id for r in WJ.dedup_wiki_records(spark, d).collect()}
+    assert dedup == {p: B.title_id(r) for p, r in kept}
+    n = len(valid)
+    keys = {k for r in valid.values() for k in r}
+    want = {}
+    for k in keys:
+        present = sum(1 for r in valid.values() if k in r)
+        non_null = sum(1 for r in valid.values() if r.get(k) is not None)
+        want[k] = (n, present, non_null, n - non_null)
+    got = {r.key: (r.records, r.present, r.non_null, r.null_count) for r in WJ.wiki_null_profile(spark, d).collect()}
+    assert got == want
+    census = {}
+    for r in valid.values():
+        for k, v in r.items():
+            census[(k, B.kind(v))] = census.get((k, B.kind(v)), 0) + 1
+    assert {(r.key, r.value_type): r.records for r in WJ.wiki_key_census(spark, d).collect()} == census

@@ -67,7 +67,7 @@ def scan_json_records(spark: SparkSession, path: str, lines: bool = False) -> Da
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("row")).alias("pos"),
             F.col("value").alias("record"))
-    whole = spark.read.option("wholetext", True).text(path)
+    whole = spark.read.text(path, wholetext=True)
     items = whole.select(F.col("_metadata.file_path").alias("file"),
                          F.posexplode(F.from_json("value", "array<string>")).alias("item", "record"))
     return items.select(F.struct("file", "item").alias("pos"), "record")

@@ -42,15 +42,30 @@ def _format(path: str) -> str:
     return "parquet"
 
 
+# Texts that mean "missing" in a CSV cell, as common CSV readers treat them
+# (an empty cell is missing too).
+NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+             "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None,
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = True, na_tokens: list[str] | None = None) -> DataFrame:
     """CSV with a header, quoted fields that may hold commas, doubled quotes and
-    line breaks.  Without a schema every column is text."""
+    line breaks.  Without a schema every column is text, and cells holding one
+    of ``na_tokens`` (default ``NA_TOKENS``) become null.
+
+    A multi-line file cannot be split between tasks; at scale, read many files
+    or set ``multiline=False`` for files without embedded line breaks.
+    """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", multiline).option("mode", "PERMISSIVE"))
     if schema:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+        return reader.schema(schema).csv(path)
+    df = reader.csv(path)
+    tokens = NA_TOKENS if na_tokens is None else na_tokens
+    if not tokens:
+        return df
+    return df.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
 def read_wiki_records(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +79,14 @@ def read_wiki_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The raw catalogue, all 24 columns as text."""
-    if _format(path) == "csv":
-        df = scan_csv(spark, path)
-    else:
+    """The raw catalogue, all 24 columns as text; a CSV lacking some of them
+    gets them as null columns, and extra CSV columns are left out."""
+    if _format(path) != "csv":
         return spark.read.schema(CATALOG_SCHEMA).parquet(path)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in CATALOG_COLUMNS])
+    df = scan_csv(spark, path)
+    present = set(df.columns)
+    return df.select(*[(F.col(f"`{c}`") if c in present else F.lit(None)).cast("string").alias(c)
+                       for c in CATALOG_COLUMNS])
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:

@@ -132,3 +132,31 @@ def test_record_queries_match_plain_rules(spark, data_root, odd_dir, folder):
                       sum(1 for r in valid.values() if ("Director" in r or "Directed by" in r) and "imdb_link" in r),
                       sum(1 for r in valid.values() if B.is_film(r)),
                       len(B.clean_wiki(rows))]
+
+
+def test_run_etl_from_raw_files(spark, scratch):
+    import csv
+    import os
+    from cinesift.plans.etl import MOVIE_ARRAYS, run_etl
+    from cinesift.sinks.tables import read_table
+    wiki_path = os.path.join(scratch, "wikipedia.movies.json")
+    with open(wiki_path, "w") as f:
+        json.dump([r for _, r in WIKI], f, indent=2)
+    cat_path = os.path.join(scratch, "movies_metadata.csv")
+    with open(cat_path, "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(CATALOG_COLUMNS)
+        for r in CATALOG:
+            w.writerow(["" if r.get(c) is None else r.get(c) for c in CATALOG_COLUMNS])
+    ratings_path = os.path.join(scratch, "ratings.csv")
+    with open(ratings_path, "w") as f:
+        f.write("userId,movieId,rating,timestamp\n")
+        for u, m, r, t in RATINGS:
+            f.write(f"{'' if u is None else u},{m},{r},{'' if t is None else t}\n")
+    result = run_etl(spark, wiki_path, cat_path, ratings_path, os.path.join(scratch, "db"))
+    out = {r.kaggle_id: r for r in result.movies_with_ratings.collect()}
+    assert set(out) == {1, 4}
+    assert (out[1].runtime, out[1].budget, out[1].revenue, out[1].rating_4_0) == (102.0, 6000000.0, 12500000.0, 2)
+    assert result.ratings_appended == len(RATINGS)
+    movies = read_table(spark, result.movies_target, MOVIE_ARRAYS)
+    assert movies.columns == M.MOVIE_COLUMNS and movies.count() == 2

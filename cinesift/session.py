@@ -22,6 +22,12 @@ DEFAULT_CONF = {
     # Building a plan makes hundreds of small Python-to-JVM calls; recording a
     # Python call site for each one roughly doubles the time to build a job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state (per-film counts, first position per title id) grows
+    # with the catalogue; RocksDB keeps it off the executor heap and
+    # changelog checkpointing uploads only the changed keys each batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

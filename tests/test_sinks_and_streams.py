@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinesift.jobs.loads import load_ratings_exactly_once
 from cinesift.plans.etl import MOVIE_ARRAYS, run_etl
 from cinesift.plans.movies import MOVIE_COLUMNS, RATING_COLUMNS
+from cinesift.session import DEFAULT_CONF
 from cinesift.sinks.tables import JdbcTarget, append_table, create_table, read_table
 from cinesift.sources.tables import RATINGS_COLUMNS, RATINGS_SCHEMA, read_ratings
 from cinesift.streaming.ratings import start_rating_distribution, start_raw_load
@@ -95,6 +96,34 @@ def test_stream_distribution_counts_across_restart(spark, scratch):
     assert (got[10].rating_4_0, got[10].rating_0_5, got[12].rating_5_0) == (3, 0, 1)
 
 
+def test_stream_distribution_restart_with_rocksdb_state(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    before = {k: spark.conf.get(k, None) for k in (provider, changelog)}
+    spark.conf.set(provider, DEFAULT_CONF[provider])
+    spark.conf.set(changelog, DEFAULT_CONF[changelog])
+    try:
+        source = f"{scratch}/source"
+        os.makedirs(source)
+        staged = _write_files(spark, f"{scratch}/staged", [ROWS, [(3, 10, 0.5, 50)], [(5, 11, 2.0, 7)]])
+        out, ck = f"{scratch}/counts", f"{scratch}/ck"
+        for path in staged:
+            for name in os.listdir(path):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(path, name), os.path.join(source, f"{os.path.basename(path)}-{name}"))
+            start_rating_distribution(parquet_stream(spark, source, RATINGS_SCHEMA), out, ck).awaitTermination()
+        written = [name for _, _, names in os.walk(f"{ck}/state") for name in names]
+        assert any(name.endswith(".changelog") for name in written)
+        got = {r.movieId: (r.rating_0_5, r.rating_2_0, r.rating_4_0) for r in spark.read.parquet(out).collect()}
+        assert got == {10: (1, 0, 2), 11: (0, 1, 0)}
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def test_stream_wiki_dedup_order_free(spark, scratch):
     source = f"{scratch}/wiki"
     os.makedirs(source)

@@ -1,6 +1,7 @@
 """Wiki profiling jobs against plain-Python statements of their rules on the
 full test tables."""
 
+import json
 import re
 
 import duckdb
@@ -169,3 +170,37 @@ def test_per_record_parsers_and_key_profiles(spark, case):
         for k, v in r.items():
             census[(k, B.kind(v))] = census.get((k, B.kind(v)), 0) + 1
     assert {(r.key, r.value_type): r.records for r in WJ.wiki_key_census(spark, d).collect()} == census
+
+
+def _same_value(got, want):
+    if want is B.MISSING or want is None:
+        return got is None
+    if isinstance(want, str):
+        return got == want
+    return got is not None and json.loads(got) == want
+
+
+def test_records_to_table_one_column_per_key(spark, case):
+    d, rows, _ = case
+    valid = {p: B.parse(t) for p, t in rows}
+    valid = {p: r for p, r in valid.items() if r is not None}
+    table = WJ.wiki_records_to_table(spark, d)
+    keys = {k for r in valid.values() for k in r}
+    assert table.columns[0] == "pos" and set(table.columns[1:]) == keys
+    got = {r["pos"]: r.asDict() for r in table.collect()}
+    assert set(got) == set(valid)
+    for p, rec in valid.items():
+        for k in keys:
+            assert _same_value(got[p][k], rec.get(k, B.MISSING)), (p, k)
+
+
+def test_slices_by_rank(spark, case):
+    d, rows, _ = case
+    ordered = sorted(rows, key=lambda r: r[0])
+    n = len(ordered)
+    want = set()
+    for name, ranks in (("head", range(0, 5)), ("tail", range(max(n - 5, 0), n)),
+                        ("middle", range(3600, 3605))):
+        want |= {(name, i, ordered[i][0], ordered[i][1]) for i in ranks if 0 <= i < n}
+    got = [tuple(r) for r in WJ.slice_wiki_records(spark, d).collect()]
+    assert len(got) == len(set(got)) and set(got) == want

@@ -5,6 +5,7 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cinesift.jobs import catalog, ratings
 from cinesift.jobs.sql import available, reference_sql
@@ -28,6 +29,7 @@ JOBS = {
     "duplicate_catalog_ids": catalog.duplicate_catalog_ids,
     "catalog_conversion_failures": catalog.catalog_conversion_failures,
     "catalog_type_inference": catalog.catalog_type_inference,
+    "clean_catalog": catalog.clean_catalog,
 }
 
 
@@ -59,3 +61,17 @@ def test_job_matches_sql(spark, data_root, odd_dir, folder, name):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(want)
     assert _rows(got) == _rows(want)
+
+
+def test_clean_catalog_and_sql_both_fail_on_bad_id(spark, data_root, scratch):
+    # A made-up catalogue row whose id is not an integer, among real rows.
+    source = f"{data_root}/sf0.01/film_catalog.parquet"
+    real = spark.read.parquet(source)
+    bad = real.limit(1).withColumn("id", F.lit("12x")).withColumn("adult", F.lit("False"))
+    real.unionByName(bad).write.parquet(f"{scratch}/film_catalog.parquet")
+    with pytest.raises(Exception, match="id"):
+        catalog.clean_catalog(spark, scratch).collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW film_catalog AS SELECT * FROM read_parquet('{scratch}/film_catalog.parquet/*.parquet')")
+    with pytest.raises(duckdb.Error, match="id"):
+        con.execute(reference_sql("clean_catalog")).fetchall()

@@ -134,3 +134,95 @@ def test_title_mismatches_and_reconciled_values(spark, case):
             for w, k in matched if not implausible(w, k)]
     got = [r.asDict() for r in MJ.reconcile_zero_values(spark, d).collect()]
     assert multiset(got, columns) == multiset(want, columns)
+
+
+PAIR_COLUMNS = ["imdb_id", "pos", "kaggle_id", "title_wiki", "title_kaggle", "release_date_wiki",
+                "release_date_kaggle", "running_time", "runtime", "budget_wiki", "budget_kaggle",
+                "box_office", "revenue"]
+
+
+def pair_row(w, k):
+    amount = lambda v: None if v is None else float(v)
+    return {"imdb_id": w["imdb_id"], "pos": w["pos"], "kaggle_id": k["id"], "title_wiki": w["title"],
+            "title_kaggle": k["title"], "release_date_wiki": w["release_date"],
+            "release_date_kaggle": k["release_date"], "running_time": amount(w["running_time"]),
+            "runtime": amount(k["runtime"]), "budget_wiki": amount(w["budget"]),
+            "budget_kaggle": amount(k["budget"]), "box_office": amount(w["box_office"]),
+            "revenue": amount(k["revenue"])}
+
+
+def counted(keys):
+    out = {}
+    for k in keys:
+        out[k] = out.get(k, 0) + 1
+    return out
+
+
+def floor_bin(v, width):
+    return int((v or 0.0) // width)
+
+
+def test_pair_listings(spark, case):
+    d, wiki, catalog, _ = case
+    matched = pairs(wiki, catalog)
+    rows = [pair_row(w, k) for w, k in matched]
+    kept = [pair_row(w, k) for w, k in matched if not implausible(w, k)]
+    listing = lambda job: multiset([r.asDict() for r in job(spark, d).collect()], PAIR_COLUMNS)
+    assert listing(MJ.join_wiki_catalog) == multiset(rows, PAIR_COLUMNS)
+    assert listing(MJ.implausible_matches) == multiset(
+        [pair_row(w, k) for w, k in matched if implausible(w, k)], PAIR_COLUMNS)
+    assert listing(MJ.drop_implausible_matches) == multiset(kept, PAIR_COLUMNS)
+    assert listing(MJ.undated_matches) == multiset(
+        [r for r in kept if r["release_date_wiki"] is None], PAIR_COLUMNS)
+    short = ["imdb_id", "pos", "kaggle_id", "title_wiki", "title_kaggle"]
+    blank = multiset([r.asDict() for r in MJ.blank_catalog_titles(spark, d).collect()], short)
+    assert blank == multiset([r for r in rows if r["title_kaggle"] in (None, "")], short)
+
+
+def test_comparison_grids(spark, case):
+    d, wiki, catalog, _ = case
+    rows = [pair_row(w, k) for w, k in pairs(wiki, catalog)]
+    grid = lambda job: {(r.x_bin, r.y_bin): r.pairs for r in job(spark, d).collect()}
+    assert grid(MJ.compare_runtimes) == counted(
+        (floor_bin(r["running_time"], 10), floor_bin(r["runtime"], 10)) for r in rows)
+    assert grid(MJ.compare_budgets) == counted(
+        (floor_bin(r["budget_wiki"], 1e7), floor_bin(r["budget_kaggle"], 1e7)) for r in rows)
+    assert grid(MJ.compare_revenues) == counted(
+        (floor_bin(r["box_office"], 1e8), floor_bin(r["revenue"], 1e8)) for r in rows)
+    below = [r for r in rows if r["box_office"] is not None and r["box_office"] < 1e9]
+    assert grid(MJ.compare_revenues_below_billion) == counted(
+        (floor_bin(r["box_office"], 1e7), floor_bin(r["revenue"], 1e7)) for r in below)
+    years = {(r.wiki_year, r.kaggle_year): r.pairs for r in MJ.compare_release_years(spark, d).collect()}
+    assert years == counted((r["release_date_wiki"].year, r["release_date_kaggle"].year) for r in rows
+                            if r["release_date_wiki"] is not None and r["release_date_kaggle"] is not None)
+
+
+def test_language_counts_and_agreement(spark, case):
+    d, wiki, catalog, _ = case
+    kept = [(w, k) for w, k in pairs(wiki, catalog) if not implausible(w, k)]
+    got = {r.language: r["count"] for r in MJ.language_value_counts(spark, d).collect()}
+    assert got == counted(w["language"] for w, _ in kept)
+    got = {r.original_language: r["count"] for r in MJ.original_language_counts(spark, d).collect()}
+    assert got == counted(k["original_language"] for _, k in kept)
+    rows = [pair_row(w, k) for w, k in kept]
+    fields = {"title": ("title_wiki", "title_kaggle"), "runtime": ("running_time", "runtime"),
+              "budget": ("budget_wiki", "budget_kaggle"), "revenue": ("box_office", "revenue"),
+              "release_date": ("release_date_wiki", "release_date_kaggle")}
+    want = {}
+    for name, (a, b) in fields.items():
+        both = [r for r in rows if r[a] is not None and r[b] is not None]
+        want[name] = (len(rows), len(both), sum(1 for r in both if r[a] == r[b]))
+    got = {r.field: (r.pairs, r.both_present, r.equal) for r in MJ.source_agreement_summary(spark, d).collect()}
+    assert got == want
+
+
+def test_constant_movie_columns(spark, case):
+    d, wiki, catalog, _ = case
+    films = film_rows(wiki, catalog)
+    want = set()
+    for c in MOVIE_COLUMNS:
+        values = [f[c] for f in films]
+        if values and (all(v is None for v in values) or
+                       (all(v is not None for v in values) and all(v == values[0] for v in values))):
+            want.add(c)
+    assert {r.column_name for r in MJ.constant_movie_columns(spark, d).collect()} == want

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinesift.functions.casts import cast_or_null, cast_strict, to_flag
+from cinesift.functions.casts import cast_or_null, cast_strict, converts, to_flag
 from cinesift.operators.casts import cast_or_keep
 from cinesift.operators.filters import filter_equals
 
@@ -73,10 +73,11 @@ def clean_catalog_tolerant(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def strict_failures(raw: DataFrame) -> dict[str, int]:
     """Counts of the values that would fail the strict conversions, in one pass
     over the kept rows; used to fail a job before it writes anything."""
-    from cinesift.functions.casts import converts
     rows = non_adult(raw)
-    bad = lambda name, t: F.count_if(F.col(name).isNotNull() &
-                                     ~F.coalesce(converts(F.col(name), t), F.lit(False)))
+
+    def bad(name: str, target: str):
+        return F.count_if(F.col(name).isNotNull() & ~F.coalesce(converts(F.col(name), target), F.lit(False)))
+
     row = rows.agg(bad("id", "bigint").alias("id"),
                    (bad("budget", "bigint") + F.count_if(F.col("budget").isNull())).alias("budget"),
                    bad("popularity", "double").alias("popularity"),

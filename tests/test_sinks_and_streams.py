@@ -48,6 +48,16 @@ def test_jdbc_round_trip_with_arrays(spark, scratch):
     assert got == [(1, ["a", "b"], "t"), (2, None, None)]
 
 
+def test_jdbc_append_through_few_connections(spark, scratch):
+    target = JdbcTarget(f"jdbc:derby:{scratch}/db;create=true", "ratings",
+                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    df = ratings_df(spark).repartition(4)
+    many = df.union(df).union(df).repartition(6)
+    assert append_table(many, target, batch_size=2, max_connections=2) == 12
+    back = read_table(spark, target)
+    assert multiset(back) == sorted(multiset(df) * 3, key=repr)
+
+
 def test_append_reports_and_doubles(spark, scratch):
     target = f"{scratch}/ratings"
     df = ratings_df(spark)

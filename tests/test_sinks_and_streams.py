@@ -165,3 +165,14 @@ def test_run_etl_writes_once(spark, sf001, scratch):
     with pytest.raises(Exception):
         run_etl(spark, *paths, scratch)
     assert spark.read.parquet(result.ratings_target).count() == result.ratings_appended
+
+
+def test_run_etl_into_a_database_matches_parquet(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    paths = [f"{d}/{t}.parquet" for t in ("wiki_records", "film_catalog", "film_ratings")]
+    files = run_etl(spark, *paths, f"{scratch}/tables")
+    db = run_etl(spark, *paths, JdbcTarget(f"jdbc:derby:{scratch}/db;create=true", "unused",
+                                           {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}))
+    assert db.ratings_appended == files.ratings_appended == read_ratings(spark, paths[2]).count()
+    rows = lambda result: sorted((repr(r) for r in result.movies_with_ratings.collect()))
+    assert rows(db) == rows(files) and rows(db)

@@ -176,3 +176,20 @@ def test_run_etl_into_a_database_matches_parquet(spark, data_root, scratch):
     assert db.ratings_appended == files.ratings_appended == read_ratings(spark, paths[2]).count()
     rows = lambda result: sorted((repr(r) for r in result.movies_with_ratings.collect()))
     assert rows(db) == rows(files) and rows(db)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_jobs_match_batch_jobs(spark, data_root, odd_dir, scratch, folder):
+    from cinesift.jobs import ratings as RJ
+    from cinesift.jobs import streams as SJ
+    from cinesift.jobs import wiki as WJ
+    d = odd_dir if folder == "odd" else f"{data_root}/{folder}"
+    loaded = SJ.stream_ratings_load(spark, d, base=f"{scratch}/load")
+    assert multiset(loaded) == multiset(read_ratings(spark, f"{d}/film_ratings.parquet"))
+    streamed = SJ.stream_rating_distribution(spark, d, base=f"{scratch}/dist")
+    batch = RJ.rating_distribution(spark, d)
+    assert streamed.columns == batch.columns
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    dedup = SJ.stream_wiki_dedup(spark, d, base=f"{scratch}/wiki")
+    want = WJ.dedup_wiki_records(spark, d).select("pos", "imdb_id")
+    assert sorted(map(tuple, dedup.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

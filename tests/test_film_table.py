@@ -226,3 +226,27 @@ def test_constant_movie_columns(spark, case):
                        (all(v is not None for v in values) and all(v == values[0] for v in values))):
             want.add(c)
     assert {r.column_name for r in MJ.constant_movie_columns(spark, d).collect()} == want
+
+
+def test_most_rated_films(spark, case):
+    d, wiki, catalog, ratings = case
+    counts = {}
+    for user, film, rating in ratings:
+        if user is not None and rating is not None:
+            counts[film] = counts.get(film, 0) + 1
+    candidates = {f["kaggle_id"] for f in film_rows(wiki, catalog) if f["kaggle_id"] is not None}
+    ranked = sorted(candidates, key=lambda k: (-counts.get(k, 0), k))[:20]
+    want = [(i + 1, k, counts.get(k, 0)) for i, k in enumerate(ranked)]
+    got = [tuple(r) for r in MJ.most_rated_films(spark, d).orderBy("rank").collect()]
+    assert got == want
+
+
+def test_tolerant_films_equal_strict_when_everything_converts(spark, case):
+    from cinesift.jobs import catalog as CJ
+    d = case[0]
+    assert {r.column_name: r.failures for r in CJ.tolerant_conversion_report(spark, d).collect()} == \
+        {"id": 0, "popularity": 0}
+    tolerant = MJ.movies_with_ratings_tolerant(spark, d)
+    strict = MJ.movies_with_ratings(spark, d)
+    assert tolerant.columns == strict.columns
+    assert sorted(map(repr, tolerant.collect())) == sorted(map(repr, strict.collect()))

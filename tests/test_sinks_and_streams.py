@@ -193,3 +193,26 @@ def test_streamed_jobs_match_batch_jobs(spark, data_root, odd_dir, scratch, fold
     dedup = SJ.stream_wiki_dedup(spark, d, base=f"{scratch}/wiki")
     want = WJ.dedup_wiki_records(spark, d).select("pos", "imdb_id")
     assert sorted(map(tuple, dedup.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_load_jobs(spark, data_root, scratch):
+    from cinesift.jobs import loads as LJ
+    from cinesift.jobs import movies as MJ
+    d = f"{data_root}/sf0.01"
+    source = read_ratings(spark, f"{d}/film_ratings.parquet")
+    n = source.count()
+    written = LJ.write_movies_table(spark, d, target=f"{scratch}/movies")
+    built = MJ.build_movies(spark, d)
+    assert written.columns == MOVIE_COLUMNS
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, built.collect()))
+    with pytest.raises(Exception):
+        LJ.write_movies_table(spark, d, target=f"{scratch}/movies")
+    assert written.count() == built.count()
+    table = f"{scratch}/ratings"
+    assert LJ.append_ratings(spark, d, target=table).first().rows_loaded == n
+    assert LJ.append_ratings(spark, d, target=table).first().rows_loaded == n
+    assert multiset(spark.read.parquet(table)) == sorted(multiset(source) * 2, key=repr)
+    resumed, progress = f"{scratch}/resumed", f"{scratch}/progress"
+    assert LJ.resume_ratings_load(spark, d, target=resumed, checkpoint=progress).first().rows_loaded == n
+    assert LJ.resume_ratings_load(spark, d, target=resumed, checkpoint=progress).first().rows_loaded == n
+    assert multiset(spark.read.parquet(resumed)) == multiset(source)

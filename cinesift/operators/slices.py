@@ -15,10 +15,11 @@ def slice_rows(df: DataFrame, order_by: str, n: int, offset: int = 0,
 
     The limit is the feature here: Spark plans a top-k per partition, so each
     task sorts and sends on only ``offset + n`` rows.  The numbering window
-    runs over those few rows only.
+    runs over those few rows only; the tail's ranks take the row count from a
+    scalar subquery, so building the plan runs nothing.
     """
     if from_end:
-        total = F.lit(df.count())
+        total = df.select(F.count(F.lit(1))).scalar()
         picked = df.orderBy(F.desc(order_by)).offset(offset).limit(n)
         ranked = picked.withColumn("__r", F.row_number().over(Window.orderBy(F.desc(order_by))))
         rank = total - F.col("__r") - F.lit(offset)

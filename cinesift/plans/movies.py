@@ -84,6 +84,7 @@ def movies_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def build_movies(wiki: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The film table from the cleaned wiki and catalogue."""
     return movies_from_pairs(match_sources(wiki, catalog))
 
 

@@ -71,6 +71,7 @@ def film_condition(rec: Column | None = None) -> Column:
 
 
 def filter_film_records(parsed: DataFrame) -> DataFrame:
+    """Film pages: a director key and the link key present, no episode count."""
     return keep_rows(parsed, film_condition())
 
 
@@ -81,6 +82,7 @@ def merged(target: str) -> tuple[Column, Column]:
 
 
 def raw(key: str) -> tuple[Column, Column]:
+    """(text, kind) of one key as it appears in the record."""
     return F.col("rec").getItem(key), F.col("kinds").getItem(key)
 
 
@@ -106,12 +108,14 @@ def collect_alt_titles(parsed: DataFrame) -> DataFrame:
 
 
 def title_id_of(rec: Column | None = None, kinds: Column | None = None) -> Column:
+    """The title id in the link value when that value is a string, else null."""
     rec = F.col("rec") if rec is None else rec
     kinds = F.col("kinds") if kinds is None else kinds
     return T.title_id(R.string_only(rec.getItem(LINK_KEY), kinds.getItem(LINK_KEY)))
 
 
 def extract_imdb_ids(parsed: DataFrame) -> DataFrame:
+    """``pos, imdb_id`` for every parsed record."""
     return parsed.select("pos", title_id_of().alias("imdb_id"))
 
 
@@ -128,14 +132,17 @@ def dedup_wiki_records(parsed: DataFrame) -> DataFrame:
 # Typed parses of the free-text fields, from (text, kind) pairs.
 
 def box_office_value(text: Column, kind: Column) -> Column:
+    """Dollars from a string or list of strings; other values give null."""
     return T.parse_money(R.list_to_text(text, kind))
 
 
 def budget_value(text: Column, kind: Column) -> Column:
+    """Dollars as for box office, after collapsing ranges and citation marks."""
     return T.parse_budget_text(R.list_to_text(text, kind))
 
 
 def release_date_value(text: Column, kind: Column) -> Column:
+    """The leftmost date in one of the four accepted forms, or null."""
     return T.parse_release_date(R.list_to_text(text, kind))
 
 

@@ -22,6 +22,11 @@ DEFAULT_CONF = {
     # Building a plan makes hundreds of small Python-to-JVM calls; recording a
     # Python call site for each one roughly doubles the time to build a job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The record cleaning reads dozens of map keys in one projection.  Fused
+    # into one generated method that exceeds HotSpot's 8000-byte limit for
+    # JIT compilation, it would run interpreted (about 10x slower per key);
+    # at this limit Spark generates code per operator for such plans instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state (per-film counts, first position per title id) grows
     # with the catalogue; RocksDB keeps it off the executor heap and
     # changelog checkpointing uploads only the changed keys each batch.

@@ -102,8 +102,13 @@ def parse_release_date(text: Column) -> Column:
               .when(token.rlike(f"{UNICODE}^{DATE_NUMERIC}$"), F.try_to_date(numeric, "yyyy-MM-dd"))
               .when(token.rlike(f"{UNICODE}^{DATE_MONTH_YEAR}$"), F.try_to_date(spaced, "MMMM yyyy"))
               .otherwise(F.try_to_date(token, "yyyy")))
-    # Year 0 exists in the proleptic calendar but not as a calendar date.
-    return F.when(F.year(parsed) >= 1, parsed)
+    # Year 0 exists in the proleptic calendar but not as a calendar date.  The
+    # test reads the token's year digits (first four for the numeric and bare
+    # year forms, last four otherwise) rather than the parsed date, which
+    # would evaluate the parse twice.
+    year_digits = F.when(token.substr(1, 1).rlike("[0-9]"), token.substr(1, 4)).otherwise(
+        F.substring(token, -4, 4))
+    return F.when(year_digits != F.lit("0000"), parsed)
 
 
 def parse_running_time(text: Column) -> Column:

@@ -49,6 +49,14 @@ DATES = [
     ("1996-07-04", dt.date(1996, 1, 1)),
     ("july 14, 1996", dt.date(1996, 1, 1)),
     ("1995 (festival) July 14, 1996", dt.date(1995, 1, 1)),
+    ("0000", None),
+    ("January 10, 0000", None),
+    ("0000-07-14", None),
+    ("March 0000", None),
+    ("Year 0000 or 1996", None),
+    ("0001", dt.date(1, 1, 1)),
+    ("February 30, 1990", None),
+    ("1990-02-30", None),
     ("February 30, 1996", None),
     ("TBA", None),
     (None, None),

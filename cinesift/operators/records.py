@@ -68,6 +68,17 @@ def first_present(m: str, sources: list[str]) -> Column:
     return F.expr(f"CASE {branches} END")
 
 
+def first_present_key(m: str, sources: list[str]) -> Column:
+    """The first listed key present in map column ``m``; null when none is.
+
+    Looking this key up in several maps of the same record (its texts and its
+    value types) tests each source key once instead of once per map.
+    """
+    branches = " ".join(f"WHEN map_contains_key({m}, {sql_string(k)}) THEN {sql_string(k)}"
+                        for k in sources)
+    return F.expr(f"CASE {branches} END")
+
+
 def present_keys(m: str, sources: list[str]) -> Column:
     """The listed keys present in map column ``m``, in the listed order."""
     keys = ", ".join(sql_string(k) for k in sources)

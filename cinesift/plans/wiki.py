@@ -16,7 +16,7 @@ from cinesift.functions import records as R
 from cinesift.functions import text as T
 from cinesift.operators.aggregates import dedup_first
 from cinesift.operators.filters import keep_rows
-from cinesift.operators.records import collect_into_map, first_present, present_keys
+from cinesift.operators.records import collect_into_map, first_present, first_present_key, present_keys
 from cinesift.sources.records import parse_records
 
 DIRECTOR_KEYS = ["Director", "Directed by"]
@@ -78,7 +78,8 @@ def filter_film_records(parsed: DataFrame) -> DataFrame:
 def merged(target: str) -> tuple[Column, Column]:
     """(text, kind) of a merged field: the highest-ranked source key present."""
     sources = ALIASES[target][1]
-    return first_present("rec", sources), first_present("kinds", sources)
+    key = first_present_key("rec", sources)
+    return F.col("rec")[key], F.col("kinds")[key]
 
 
 def raw(key: str) -> tuple[Column, Column]:

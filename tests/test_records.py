@@ -119,3 +119,15 @@ def test_clean_wiki_arrays_and_language(spark):
     assert row.cinematography is None
     assert row.language == '"English"'
     assert row.running_time == 0.0
+
+
+def test_first_present_key_reads_text_and_type_alike(spark):
+    # Made-up records: a higher-ranked key holding null still wins.
+    rows = [(1, '{"Length": "90 min", "Running time": "1 hour"}'),
+            (2, '{"Running time": ["95 min"]}'),
+            (3, '{"Length": null, "Running time": "80 min"}'),
+            (4, '{"title": "x"}')]
+    parsed = parse_records(spark.createDataFrame(rows, "pos bigint, record string"))
+    text, kind = W.merged("running_time")
+    got = {r.pos: (r.t, r.k) for r in parsed.select("pos", text.alias("t"), kind.alias("k")).collect()}
+    assert got == {1: ("90 min", "string"), 2: ('["95 min"]', "array"), 3: (None, "null"), 4: (None, None)}

@@ -232,11 +232,12 @@ def resolved_field_presence(parsed: DataFrame) -> DataFrame:
     rest = F.transform(
         F.map_entries(F.map_filter(F.col("rec"), lambda k, v: ~F.array_contains(consumed_arr, k))),
         lambda e: F.struct(e["key"].alias("field"), e["value"].isNotNull().alias("non_null")))
+    winners = [(key, first_present_key("rec", srcs)) for key, srcs in ALIASES.values()]
     targets = F.array(*[
-        F.struct(F.lit(key).alias("field"), first_present("rec", srcs).isNotNull().alias("non_null"),
-                 F.size(present_keys("rec", srcs)).alias("n"))
-        for key, srcs in ALIASES.values()])
-    present_targets = F.transform(F.filter(targets, lambda x: x["n"] > 0),
+        F.struct(F.lit(key).alias("field"), F.col("rec")[winner].isNotNull().alias("non_null"),
+                 winner.isNotNull().alias("present"))
+        for key, winner in winners])
+    present_targets = F.transform(F.filter(targets, lambda x: x["present"]),
                                   lambda x: F.struct(x["field"].alias("field"), x["non_null"].alias("non_null")))
     alt = collect_into_map(F.col("rec"), ALT_TITLE_KEYS)
     extra = F.array(

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import in_parts
 from .pieces import PieceTable, Vocabulary, local_file, share_file
 
 
@@ -132,7 +133,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = _table(local_file(name))
         for batch in batches:
-            yield pd.Series(list(table.pack(batch)), dtype=object)
+            yield from in_parts(table.pack(batch))
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -149,8 +150,8 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "d
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = _vocabulary(local_file(name)).bytes_of.__getitem__
         for batch in batches:
-            yield pd.Series([None if packed is None else
-                             b"".join(map(token, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
-                             for packed in batch], dtype=object)
+            yield from in_parts(None if packed is None else
+                                b"".join(map(token, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+                                for packed in batch)
 
     return docs.withColumn(text, decode(F.col(ids)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,19 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def in_parts(values: Iterable[str | bytes | None], size: int = 4_000_000) -> Iterator[pd.Series]:
+    """Hand values on as series of about ``size`` bytes or characters, so that a task holds few long ones at once."""
+    part, held = [], 0
+    for value in values:
+        part.append(value)
+        held += len(value or "")
+        if held >= size:
+            yield pd.Series(part, dtype=object)
+            part, held = [], 0
+    if part:
+        yield pd.Series(part, dtype=object)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -22,8 +22,8 @@ _FAST = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+
 _UNUSUAL = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\u200f\u2028-\uffff\U00010000-\U0010ffff]")
 
 #: Characters cut into pieces at a time, and pieces kept encoded per Python worker.
-_CHARS_AT_ONCE = 2_000_000
-_PIECES_KEPT = 600_000
+_CHARS_AT_ONCE = 1_000_000
+_PIECES_KEPT = 400_000
 
 
 def share_file(spark: SparkSession, path: str) -> str:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from .block_names import find_copies
 from .bpe import decode_ids, encode_texts
 from .fair_mix import mix_sources
+from .language import fit_languages, identify_language
 from .ring import assign_shards
+from .risk_rules import judge_documents
+from .site_quality import fit_site_quality
 from .token_files import read_documents, write_tokens
 
 
@@ -40,6 +43,15 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest is held out."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's ids, read back from the Arrow files written."""
     written = write_tokens(documents(spark, data_dir), byte_bpe())
@@ -56,3 +68,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's target."""
     return mix_sources(documents(spark, data_dir)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, and whether it stays."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    scored = fit_site_quality(docs, labels).score(docs)
+    return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def rules_on_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document, and whether it passes the fixed and the learned rules."""
+    judged = judge_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -75,7 +75,8 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", normal
     keys = stored(texts.select("row", "key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")), "text-keys")
     rows = stored(text_names(texts.select("row", "text"), block_chars, bucket_bits).join(keys, "row"), "text-names")
     best = F.max(F.struct(F.col("key"), (-F.col("row")).alias("first")))
-    groups = rows.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
+    # Stored, so that the join can split a group that holds many rows.
+    groups = stored(rows.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size")), "copy-groups")
     return rows.join(groups, ["level", "name"]).select(
         "row", F.col("key").alias(key), F.col("best.key").alias("keep_id"), "group_size",
         (F.col("row") == -F.col("best.first")).alias("kept"), "text_sha256")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .block_names import find_copies
 from .bpe import decode_ids, encode_texts
 from .fair_mix import mix_sources
+from .jaccard import find_near_copies
 from .language import fit_languages, identify_language
 from .ring import assign_shards
 from .risk_rules import judge_documents
@@ -64,6 +65,11 @@ def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, linked at 85% of common four-word shingles."""
+    return find_near_copies(documents(spark, data_dir), size=4, percent=85)
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's target."""
     return mix_sources(documents(spark, data_dir)).select(

@@ -13,6 +13,7 @@ from .fair_mix import mix_sources
 from .jaccard import find_near_copies
 from .language import fit_languages, identify_language
 from .ring import assign_shards
+from .personal_data import KINDS, find_personal_data, fit_tagger
 from .risk_rules import judge_documents
 from .site_quality import fit_site_quality
 from .token_files import read_documents, write_tokens
@@ -70,6 +71,21 @@ def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(documents(spark, data_dir), size=4, percent=85)
 
 
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds addresses, card and phone numbers: counts and digest of exact matches, and all spans."""
+    docs = documents(spark, data_dir)
+    found = docs.select("doc_id", find_personal_data(fit_tagger(docs), F.col("text")).alias("found")).select("doc_id", "found.*")
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined("exact").cast("binary"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's target."""
     return mix_sources(documents(spark, data_dir)).select(

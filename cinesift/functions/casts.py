@@ -12,15 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whole texts: \z, unlike $, does not match before a final line break.
 # An optional minus sign and digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal number with optional sign, decimal point and exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Not-a-number and infinity spellings; they convert, to null.
-NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
+NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # An integral decimal such as "57.0".
-INTEGRAL_DECIMAL_TEXT = r"^-?[0-9]+(\.0*)?$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGRAL_DECIMAL_TEXT = r"^-?[0-9]+(\.0*)?\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 LONG_MIN, LONG_MAX = -9223372036854775808, 9223372036854775807
 

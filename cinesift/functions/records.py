@@ -22,8 +22,19 @@ VARIANT_MAP = "map<string,variant>"
 
 
 def parse_text_map(record: Column) -> Column:
-    """JSON object text to ``map<string,string>``; null when not an object."""
-    return F.from_json(record, TEXT_MAP)
+    """JSON object text to ``map<string,string>``; null when not one object.
+
+    Read as the only element of an array, since the parser ignores what follows
+    a complete object on its own.
+    """
+    items = F.from_json(F.concat(F.lit("["), record, F.lit("]")), f"array<{TEXT_MAP}>", {"allowSingleQuotes": "false"})
+    return F.transform(F.array(items), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+
+
+def is_json(record: Column) -> Column:
+    """Whether a text is one JSON value of any kind."""
+    items = F.from_json(F.concat(F.lit("["), record, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(items) == 1, F.lit(False))
 
 
 def variant_kind(value: Column) -> Column:
@@ -92,9 +103,11 @@ def string_only(text: Column, kind: Column) -> Column:
 
 
 def list_to_text(text: Column, kind: Column) -> Column:
-    """A string passes through; a list is joined with single spaces; else null."""
+    """A string passes through; the strings of a list are joined with single
+    spaces, its other elements left out; else null."""
+    strings = F.filter(F.from_json(text, "array<variant>"), lambda v: F.schema_of_variant(v) == "STRING")
     return (F.when(kind == "string", text)
-            .when(kind == "array", F.array_join(F.from_json(text, "array<string>"), " ")))
+            .when(kind == "array", F.array_join(F.transform(strings, lambda v: v.cast("string")), " ")))
 
 
 def as_string_array(text: Column, kind: Column) -> Column:

@@ -3,15 +3,18 @@ fresh folder below the shared folder named by ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.jobs.movies import build_movies
 from cinesift.plans.etl import MOVIE_ARRAYS, run_etl as run_etl_plan
-from cinesift.session import new_run_dir
+from cinesift.session import job_dir, new_run_dir
 from cinesift.sinks.tables import append_table, create_table, read_table
+from cinesift.sources.records import quarantine_records
 from cinesift.sources.tables import (CATALOG_TABLE, RATINGS_SCHEMA, RATINGS_TABLE, WIKI_TABLE,
-                                     load_ratings, table_path)
+                                     load_ratings, load_wiki, table_path)
 from cinesift.streaming.ratings import start_raw_load
 from cinesift.streaming.sources import parquet_stream
 
@@ -45,17 +48,30 @@ def load_ratings_exactly_once(spark: SparkSession, source: str, target: str, che
 
 
 def resume_ratings_load(spark: SparkSession, data_dir: str, target: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
-    """The ratings load as a restartable job; one row ``rows_loaded``."""
-    base = new_run_dir(spark, "ratings-load")
-    return load_ratings_exactly_once(spark, table_path(data_dir, RATINGS_TABLE),
-                                     target or f"{base}/ratings", checkpoint or f"{base}/_progress")
+                        checkpoint: str | None = None, job: str | None = None) -> DataFrame:
+    """The ratings load as a restartable job; one row ``rows_loaded``.
+
+    A rerun of the same ``job`` (by default named after ``data_dir``) or with the
+    same ``target`` goes on where the last run stopped: progress is kept beside
+    the target unless ``checkpoint`` names another place.
+    """
+    name = job or f"ratings-load-{sha256(data_dir.encode()).hexdigest()[:16]}"
+    target = target or f"{job_dir(spark, name)}/ratings"
+    return load_ratings_exactly_once(spark, table_path(data_dir, RATINGS_TABLE), target,
+                                     checkpoint or f"{target.rstrip('/')}-progress")
 
 
 def run_etl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Files to tables: writes ``movies`` and ``ratings`` and returns the films
-    with their rating distribution."""
+    with their rating distribution.
+
+    Beside them go ``load_report`` (``ratings_appended``) and ``quarantine``, the
+    wiki texts that are not JSON objects.
+    """
     target = target or new_run_dir(spark, "etl")
     result = run_etl_plan(spark, table_path(data_dir, WIKI_TABLE), table_path(data_dir, CATALOG_TABLE),
                           table_path(data_dir, RATINGS_TABLE), target)
+    report = spark.range(1).select(F.lit(result.ratings_appended).cast("bigint").alias("ratings_appended"))
+    create_table(report, f"{target}/load_report")
+    create_table(quarantine_records(load_wiki(spark, data_dir)), f"{target}/quarantine")
     return result.movies_with_ratings

@@ -122,6 +122,7 @@ def source_agreement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-column film table."""
+    C.check_strict(load_catalog(spark, data_dir))
     return M.movies_from_pairs(_pairs(spark, data_dir))
 
 
@@ -137,7 +138,9 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_with_ratings_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``movies_with_ratings`` with the tolerant catalogue cleaning."""
     wiki = W.clean_wiki(load_wiki(spark, data_dir))
-    catalog, _report = C.clean_catalog_tolerant(load_catalog(spark, data_dir))
+    raw = load_catalog(spark, data_dir)
+    C.check_strict(raw, ("budget", "release_date"))
+    catalog, _report = C.clean_catalog_tolerant(raw)
     movies = M.movies_from_pairs(M.match_sources(wiki, catalog))
     return M.movies_with_ratings(movies, load_ratings(spark, data_dir))
 

@@ -100,7 +100,7 @@ def wiki_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = marked.agg(F.count(F.lit(1)).alias("raw"), F.count_if("parsed").alias("parsed"),
                      F.count_if("dl").alias("dl"), F.count_if("film").alias("film"),
                      (F.count_distinct("imdb_id") +
-                      F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0)))
+                      F.coalesce(F.max(F.when(F.col("film") & F.col("imdb_id").isNull(), 1).otherwise(0)), F.lit(0)))
                      .alias("dedup"))
     names = [("raw", "raw"), ("parsed", "parsed"), ("director_and_link", "dl"),
              ("not_series", "film"), ("deduplicated", "dedup")]
@@ -191,7 +191,7 @@ def running_time_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFra
     texts = _texts(_kept(spark, data_dir), *W.merged("running_time"))
     t = F.col("text")
     agg = texts.agg(F.count(F.lit(1)).alias("total"),
-                    F.count_if(t.rlike(r"(?iU)^\d*\s*minutes$")).alias("minutes_only"),
+                    F.count_if(t.rlike(r"(?iU)^\d*\s*minutes\z")).alias("minutes_only"),
                     F.count_if(t.rlike(r"(?iU)^\d*\s*m")).alias("starts_with_m"))
     rows = F.explode(F.array(*[F.struct(F.lit(n).alias("pattern"), F.col(n).alias("texts"))
                                for n in ("total", "minutes_only", "starts_with_m")]))

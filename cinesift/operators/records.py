@@ -18,6 +18,24 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     return parsed.select("pos", F.inline(rows))
 
 
+def column_names(keys: list[str], taken: str = "pos") -> dict[str, str]:
+    """A column name for each key, all distinct when case is ignored.
+
+    A key keeps its own spelling unless that, in any case, is taken already;
+    then it gets the first free number in brackets.  Keys are named in the order
+    given, so the same keys get the same names.
+    """
+    used, names = {taken.lower()}, {}
+    for key in keys:
+        name, n = key, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{key} ({n})"
+        used.add(name.lower())
+        names[key] = name
+    return names
+
+
 def records_to_table(parsed: DataFrame, keys: list[str] | None = None,
                      on_case_clash: str = "keep") -> DataFrame:
     """One column per key seen in any record (or per listed key); absent is null.
@@ -25,8 +43,9 @@ def records_to_table(parsed: DataFrame, keys: list[str] | None = None,
     Values are text: strings as themselves, other values as compact JSON.
     Without ``keys`` the distinct keys are found first with one aggregate;
     only that key list reaches the driver.  Keys that differ only in case can
-    be kept side by side (``keep``) or rejected (``raise``), since Spark
-    resolves column names case-insensitively by default.
+    be kept side by side (``keep``) or rejected (``raise``); kept ones get
+    distinct names (see ``column_names``), so that the table can be written.
+    Each column's metadata holds its exact ``key``.
     """
     if keys is None:
         keys = sorted(r[0] for r in parsed.select(F.explode(F.map_keys("rec")).alias("k"))
@@ -36,7 +55,8 @@ def records_to_table(parsed: DataFrame, keys: list[str] | None = None,
         other = folded.setdefault(k.lower(), k)
         if other != k and on_case_clash == "raise":
             raise ValueError(f"keys {other!r} and {k!r} differ only in case")
-    return parsed.select("pos", *[F.col("rec").getItem(k).alias(k) for k in keys])
+    return parsed.select("pos", *[F.col("rec").getItem(k).alias(name, metadata={"key": k})
+                                  for k, name in column_names(keys).items()])
 
 
 def collect_into_map(rec: Column, keys: list[str]) -> Column:

@@ -85,8 +85,12 @@ def strict_failures(raw: DataFrame) -> dict[str, int]:
     return {k: int(row[k]) for k in ("id", "budget", "popularity", "release_date")}
 
 
-def check_strict(raw: DataFrame) -> None:
-    """Raise before any write when a strict catalogue conversion would fail."""
-    failures = {k: v for k, v in strict_failures(raw).items() if v}
+def check_strict(raw: DataFrame, columns: tuple[str, ...] = ("id", "budget", "popularity", "release_date")) -> None:
+    """Raise before any write when a strict conversion of ``columns`` would fail.
+
+    The conversions themselves may not be reached: a filter after them can be
+    pushed below them and drop the row with the bad value.
+    """
+    failures = {k: v for k, v in strict_failures(raw).items() if v and k in columns}
     if failures:
         raise ValueError(f"catalogue values fail strict conversion: {failures}")

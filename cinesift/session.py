@@ -69,6 +69,16 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder of a named job, the same in every run.
+
+    Sessions make a checkpoint folder of their own below the configured one, so
+    the setting itself is used where there is one.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/cinesift/{job}"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder."""
     return f"{shared_dir(spark)}/cinesift/{purpose}-{uuid.uuid4().hex}"

@@ -13,13 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.functions.records import kind_map, last_wins, parse_text_map, parse_variant_map
+from cinesift.functions.records import is_json, kind_map, last_wins, parse_text_map, parse_variant_map
 from cinesift.operators.filters import keep_rows
 
 REASON_INVALID = "invalid_json"
 REASON_NOT_OBJECT = "not_object"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects nested in a record repeat a key.
+
+    Without this session setting, the value types of such a record are lost.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_records(raw: DataFrame, pos: str = "pos", record: str = "record",
                   with_kinds: bool = True) -> DataFrame:
     """Valid JSON objects as ``(pos, rec, kinds)``; other texts are left out.
@@ -28,6 +36,7 @@ def parse_records(raw: DataFrame, pos: str = "pos", record: str = "record",
     variant map); callers that only test key presence or read string values
     can skip it.
     """
+    allow_repeated_keys(raw.sparkSession)
     cols = [F.col(pos).alias("pos"), parse_text_map(F.col(record)).alias("rec")]
     if with_kinds:
         cols.append(parse_variant_map(F.col(record)).alias("vmap"))
@@ -45,8 +54,7 @@ def quarantine_records(raw: DataFrame, pos: str = "pos", record: str = "record")
     record), ``not_object`` when it is valid JSON of another kind.
     """
     as_object = parse_text_map(F.col(record))
-    reason = F.when(F.try_parse_json(F.col(record)).isNull(), F.lit(REASON_INVALID)) \
-        .otherwise(F.lit(REASON_NOT_OBJECT))
+    reason = F.when(is_json(F.col(record)), F.lit(REASON_NOT_OBJECT)).otherwise(F.lit(REASON_INVALID))
     return (raw.where(as_object.isNull())
             .select(F.col(pos).alias("pos"), F.col(record).alias("record"), reason.alias("reason")))
 
@@ -55,7 +63,8 @@ def scan_json_records(spark: SparkSession, path: str, lines: bool = False) -> Da
     """Read JSON records from files as ``(pos, record)`` texts.
 
     ``lines=False`` reads files that each hold one JSON array of objects; a
-    file is then one task, so scale comes from many files.  ``lines=True``
+    file is then one task, so scale comes from many files; a file that is not a
+    complete array fails the job.  ``lines=True``
     reads JSON Lines, which split across tasks.  ``pos`` is a sortable struct
     taken at the scan (file, then block start and row order for lines, or the
     element index for arrays), so dump order survives any later shuffle.
@@ -68,6 +77,8 @@ def scan_json_records(spark: SparkSession, path: str, lines: bool = False) -> Da
                      F.monotonically_increasing_id().alias("row")).alias("pos"),
             F.col("value").alias("record"))
     whole = spark.read.text(path, wholetext=True)
+    cut = F.raise_error(F.concat(F.lit("not a complete JSON array: "), F.col("_metadata.file_path")))
     items = whole.select(F.col("_metadata.file_path").alias("file"),
-                         F.posexplode(F.from_json("value", "array<string>")).alias("item", "record"))
+                         F.posexplode(F.coalesce(F.from_json("value", "array<string>"), cut.cast("array<string>")))
+                         .alias("item", "record"))
     return items.select(F.struct("file", "item").alias("pos"), "record")

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.sources.records import scan_json_records
+from cinesift.functions.casts import cast_strict
+from cinesift.sources.records import allow_repeated_keys, scan_json_records
 
 WIKI_TABLE = "wiki_records"
 CATALOG_TABLE = "film_catalog"
@@ -92,7 +93,10 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """The raw ratings log with schema ``userId, movieId, rating, timestamp``."""
     if _format(path) == "csv":
-        return scan_csv(spark, path, schema=RATINGS_SCHEMA, multiline=False)
+        # As text first: a typed CSV scan would turn malformed cells into nulls.
+        types = {"userId": "bigint", "movieId": "bigint", "rating": "double", "timestamp": "bigint"}
+        return scan_csv(spark, path, multiline=False).select(
+            *[cast_strict(F.col(name), kind, name).alias(name) for name, kind in types.items()])
     return spark.read.schema(RATINGS_SCHEMA).parquet(path)
 
 
@@ -101,6 +105,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def load_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_wiki_records(spark, table_path(data_dir, WIKI_TABLE))
 
 

@@ -81,7 +81,7 @@ def joined(v):
     if isinstance(v, str):
         return v
     if isinstance(v, list):
-        return " ".join(x if isinstance(x, str) else compact(x) for x in v if x is not None)
+        return " ".join(x for x in v if isinstance(x, str))
     return None
 
 

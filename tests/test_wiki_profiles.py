@@ -180,14 +180,16 @@ def _same_value(got, want):
     return got is not None and json.loads(got) == want
 
 
-def test_records_to_table_one_column_per_key(spark, case):
+def test_records_to_table_one_column_per_key(spark, case, scratch):
     d, rows, _ = case
     valid = {p: B.parse(t) for p, t in rows}
     valid = {p: r for p, r in valid.items() if r is not None}
     table = WJ.wiki_records_to_table(spark, d)
     keys = {k for r in valid.values() for k in r}
-    assert table.columns[0] == "pos" and set(table.columns[1:]) == keys
-    got = {r["pos"]: r.asDict() for r in table.collect()}
+    named = {f.metadata["key"]: f.name for f in table.schema.fields[1:]}
+    assert table.columns[0] == "pos" and set(named) == keys
+    table.write.parquet(f"{scratch}/wide")  # names must be distinct whatever their case
+    got = {r["pos"]: {k: r[name] for k, name in named.items()} for r in spark.read.parquet(f"{scratch}/wide").collect()}
     assert set(got) == set(valid)
     for p, rec in valid.items():
         for k in keys:

@@ -14,7 +14,7 @@ from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ class TrieEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
         self.longest = max(map(len, vocabulary.id_of))
-        self.meets: dict[tuple[int, int], bool] = {}
+        self.meets: dict[int, bool] = {}  # by left id and right id in one number
         self.whole: dict[int, bool] = {}
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
@@ -57,10 +57,10 @@ class TrieEncoder:
                 if self._is_whole(token):
                     return token
                 continue
-            pair = last[start - 1], token
+            pair = last[start - 1] << 32 | token
             fits = meets.get(pair)
             if fits is None:
-                fits = meets[pair] = self._is_whole(token) and self._stay_apart(*pair)
+                fits = meets[pair] = self._is_whole(token) and self._stay_apart(last[start - 1], token)
             if fits:
                 return token
         raise ValueError(f"the vocabulary has no token for byte {piece[end - 1]}")
@@ -129,11 +129,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
     """
     name = share_file(docs.sparkSession, tokenizer)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(local_file(name))
         for batch in batches:
-            yield from in_parts(table.pack(batch))
+            yield from in_parts(table.pack(value.as_py() for value in batch), pa.binary())
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -146,12 +146,16 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "d
     """
     name = share_file(docs.sparkSession, tokenizer)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = _vocabulary(local_file(name)).bytes_of.__getitem__
+
+        def text_of(packed: bytes | None) -> str | None:
+            if packed is None:
+                return None
+            return b"".join(map(token, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
         for batch in batches:
-            yield from in_parts(None if packed is None else
-                                b"".join(map(token, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
-                                for packed in batch)
+            yield from in_parts((text_of(value.as_py()) for value in batch), pa.string())
 
     return docs.withColumn(text, decode(F.col(ids)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +34,17 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def in_parts(values: Iterable[str | bytes | None], size: int = 4_000_000) -> Iterator[pd.Series]:
-    """Hand values on as series of about ``size`` bytes or characters, so that a task holds few long ones at once."""
+def in_parts(values: Iterable[str | bytes | None], kind: pa.DataType, size: int = 4_000_000) -> Iterator[pa.Array]:
+    """Hand values on as arrays of about ``size`` bytes or characters, so that a task holds few long ones at once."""
     part, held = [], 0
     for value in values:
         part.append(value)
         held += len(value or "")
         if held >= size:
-            yield pd.Series(part, dtype=object)
+            yield pa.array(part, kind)
             part, held = [], 0
     if part:
-        yield pd.Series(part, dtype=object)
+        yield pa.array(part, kind)
 
 
 def lower_ascii(text: Column) -> Column:

@@ -26,6 +26,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def hash_sample(df: DataFrame, rows: int, *by: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, and never more than twice as many: those whose hash of ``by`` falls in a range.
+
+    The same rows are drawn in every run, and tasks send no others to the driver.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(*by), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * rows)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores appended until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import hash_sample
 from .lstm_crf import Weights, best_tags, new_weights, train
 
 KINDS = ("email", "ip", "card", "phone")
@@ -180,14 +181,13 @@ def added_spans(text: str, exact: list[Span], tagged: list[Span]) -> list[Span]:
 
 
 def fit_tagger(docs: DataFrame, text: str = "text", most_docs: int = 2_000) -> Weights | None:
-    """Fit the tagger on a sample of at most ``most_docs`` texts with a digit or @, labelled by the exact patterns.
+    """Fit the tagger on a sample of about ``most_docs`` texts with a digit or @, labelled by the exact patterns.
 
-    The sample has the lowest text hashes.  Texts count up to 20,000 characters
-    for it; longer ones are left out of the sample, not cut.
+    Texts of over 20,000 characters are left out of the sample, not cut.
     """
-    some = docs.where(F.col(text).rlike("[0-9@]") & (F.char_length(text) <= 20_000)).select(F.xxhash64(text).alias("at"), F.col(text).alias("text"))
-    rows = some.orderBy("at", "text").limit(most_docs).collect()
-    return train_tagger([(r.text, exact_spans(r.text)) for r in rows])
+    some = docs.where(F.col(text).rlike("[0-9@]") & (F.char_length(text) <= 20_000)).select(F.col(text).alias("text"))
+    texts = sorted(r.text for r in hash_sample(some, most_docs, "text").collect())
+    return train_tagger([(t, exact_spans(t)) for t in texts])
 
 
 def named(spans: list[Span]) -> list[dict]:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import free_name, stored
+from .common import free_name, hash_sample, stored
 from .measures import measure
 
 #: Log odds of a text without a word, and the limit for all others.
@@ -105,20 +105,21 @@ def fit_site_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", te
                      path: str = "lang", most_labels: int = 20_000) -> SiteQuality:
     """Fit the classifier on ``labels`` (``key``, ``quality`` 1 or 0) and gather every document's judgement by site.
 
-    The text model is fitted on at most ``most_labels`` labelled documents, those
-    with the lowest key hashes; host and path rates cover all of ``docs``.  A null
+    The text model is fitted on about ``most_labels`` labelled documents, drawn by
+    the hash of their keys; host and path rates cover all of ``docs``.  A null
     host or path is a site of its own.  If all labels agree or there are none,
     only texts without a word are bad.
     """
-    some = (labels.where(f"quality is not null and `{key}` is not null").groupBy(key).agg(F.min("quality").alias("is_good"))
-            .orderBy(F.xxhash64(key), key).limit(most_labels).withColumnRenamed(key, "labelled_key"))
+    known = labels.where(f"quality is not null and `{key}` is not null").groupBy(key).agg(F.min("quality").alias("is_good"))
+    some = hash_sample(known, most_labels, key).withColumnRenamed(key, "labelled_key")
 
     @F.pandas_udf("array<double>")
     def describe(batch: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in batch], dtype=object)
 
     rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(some), F.col("key") == F.col("labelled_key"))
-            .select("key", describe("text").alias("x"), "is_good").orderBy("key").limit(2 * most_labels).collect())
+            .select("key", describe("text").alias("x"), "is_good").limit(4 * most_labels).collect())
+    rows.sort(key=lambda r: (r.key, r.x))
     good = np.array([r.is_good for r in rows], float)
     weights = fit_logistic(np.array([r.x for r in rows]), good) if 0 < good.sum() < len(good) else None
     rate = float(np.clip(good.mean(), 0.01, 0.99)) if len(good) else 0.5

@@ -61,11 +61,13 @@ def video_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids on more than one line, with the number of distinct lines among them.
 
-    Exact copies are first collapsed by grouping on all columns (nulls group
-    together), then counted per id; both aggregates combine map-side.
+    Lines are compared by a SHA-256 digest of all columns (nulls left out, so
+    they equal each other but not an empty text); only ids and digests are
+    shuffled, and both aggregates combine map-side.
     """
     raw = load_catalog(spark, data_dir).where(F.col("id").isNotNull())
-    lines = raw.groupBy(*CATALOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    line = F.sha2(F.to_json(F.struct(*CATALOG_COLUMNS)), 256)
+    lines = raw.groupBy("id", line.alias("line")).agg(F.count(F.lit(1)).alias("copies"))
     per_id = lines.groupBy("id").agg(F.sum("copies").cast("bigint").alias("lines"),
                                      F.count(F.lit(1)).alias("distinct_lines"))
     return per_id.where(F.col("lines") > 1)

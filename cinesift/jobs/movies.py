@@ -13,6 +13,7 @@ from cinesift.operators.profile import constant_columns, grid_counts
 from cinesift.plans import catalog as C
 from cinesift.plans import movies as M
 from cinesift.plans import wiki as W
+from cinesift.sources.records import parse_records
 from cinesift.sources.tables import load_catalog, load_ratings, load_wiki
 
 
@@ -170,3 +171,31 @@ def most_rated_films(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
     order = Window.orderBy(F.desc("ratings"), "kaggle_id")
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "kaggle_id",
                          F.col("ratings").cast("bigint").alias("ratings"))
+
+
+def genre_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How films of each genre and release year are rated: ``genre,
+    release_year, films, ratings, mean_rating``.
+
+    A film counts once in each of its genres.  Ratings are reduced to one row
+    per film before they meet the genres.
+    """
+    names = F.array_distinct(F.regexp_extract_all("genres", F.lit("'name': '([^']*)'"), 1))
+    films = (build_movies(spark, data_dir).where(F.col("kaggle_id").isNotNull())
+             .select("kaggle_id", F.year("release_date").alias("release_year"), F.explode(names).alias("genre"))
+             .distinct())
+    known = load_ratings(spark, data_dir).dropna(subset=["userId", "rating"])
+    rated = (known.groupBy(F.col("movieId").alias("kaggle_id"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
+    ratings = F.coalesce(F.sum("n"), F.lit(0)).alias("ratings")
+    return (films.join(rated, "kaggle_id", "left").groupBy("genre", "release_year")
+            .agg(F.count(F.lit(1)).alias("films"), ratings, (F.sum("total") / F.sum("n")).alias("mean_rating")))
+
+
+def match_films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue films for the wiki film records without a match by title id:
+    ``pos, kaggle_id, candidates`` (catalogue films found for the record)."""
+    catalog = C.clean_catalog(load_catalog(spark, data_dir))
+    ids = catalog.select("imdb_id").where(F.col("imdb_id").isNotNull()).distinct()
+    records = W.titled_films(parse_records(load_wiki(spark, data_dir)))
+    return M.match_by_title(records.join(ids, "imdb_id", "left_anti"), catalog)

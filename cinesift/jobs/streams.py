@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinesift.session import new_run_dir
+from cinesift.sinks.versions import read_newest
 from cinesift.sources.tables import RATINGS_SCHEMA, RATINGS_TABLE, WIKI_SCHEMA, WIKI_TABLE, table_path
 from cinesift.streaming.ratings import start_rating_distribution, start_raw_load
 from cinesift.streaming.sources import parquet_stream
@@ -25,7 +26,7 @@ def stream_rating_distribution(spark: SparkSession, data_dir: str, base: str | N
     base = base or new_run_dir(spark, "stream-distribution")
     stream = parquet_stream(spark, table_path(data_dir, RATINGS_TABLE), RATINGS_SCHEMA)
     start_rating_distribution(stream, f"{base}/counts", f"{base}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/counts")
+    return read_newest(spark, f"{base}/counts")
 
 
 def stream_wiki_dedup(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -36,4 +37,4 @@ def stream_wiki_dedup(spark: SparkSession, data_dir: str, base: str | None = Non
                                          f"{base}/_checkpoint")
     dedup.awaitTermination()
     quarantine.awaitTermination()
-    return spark.read.parquet(f"{base}/dedup").select("pos", "imdb_id")
+    return read_newest(spark, f"{base}/dedup")

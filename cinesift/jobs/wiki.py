@@ -9,7 +9,7 @@ from cinesift.functions import records as R
 from cinesift.functions import text as T
 from cinesift.operators.profile import pattern_coverage
 from cinesift.operators.records import (explode_records, key_case_clashes, key_census,
-                                        key_presence, records_to_table)
+                                        key_presence, presence_counts, records_to_table)
 from cinesift.operators.slices import slice_rows
 from cinesift.plans import wiki as W
 from cinesift.sources.records import parse_records, quarantine_records
@@ -21,7 +21,7 @@ def _parsed(spark: SparkSession, data_dir: str, with_kinds: bool = True) -> Data
 
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.kept_film_records(_parsed(spark, data_dir))
+    return W.kept_film_fields(_parsed(spark, data_dir))
 
 
 def read_wiki_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +128,17 @@ def alias_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.alias_conflicts(_parsed(spark, data_dir, with_kinds=False))
 
 
-# Fields of the free-text parsers: name -> (text, kind) of its source.
-def _free_text_fields():
-    return {"Box office": W.raw("Box office"), "Budget": W.raw("Budget"),
-            "Release date": W.merged("release_date"), "Running time": W.merged("running_time")}
+# Fields of the free-text parsers: key -> column of the cleaned table.
+FREE_TEXT_FIELDS = {"Box office": "box_office", "Budget": "budget", "Release date": "release_date",
+                    "Running time": "running_time"}
 
 
 def non_string_wiki_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept film records whose free-text fields hold lists, numbers or objects."""
     kept = _kept(spark, data_dir)
-    items = F.array(*[F.struct(F.lit(name).alias("key"), kind.alias("value_type"), text.alias("value"))
-                      for name, (text, kind) in _free_text_fields().items()])
+    fields = [(key, *W.unparsed(name)) for key, name in FREE_TEXT_FIELDS.items()]
+    items = F.array(*[F.struct(F.lit(key).alias("key"), kind.alias("value_type"), text.alias("value"))
+                      for key, text, kind in fields])
     odd = F.filter(items, lambda x: x["value_type"].isNotNull() &
                    ~x["value_type"].isin("string", "null"))
     return (kept.select("pos", F.explode(odd).alias("v"))
@@ -147,48 +147,52 @@ def non_string_wiki_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_sparse_wiki_keys(spark: SparkSession, data_dir: str, max_null_fraction: float = 0.9) -> DataFrame:
     """Which fields of the cleaned wiki records are dense enough to keep."""
-    kept = _kept(spark, data_dir)
-    n = F.lit(kept.count())
-    presence = W.resolved_field_presence(kept)
-    per = presence.groupBy("field").agg(F.count_if("non_null").alias("non_null"))
-    return per.select("field", (n - F.col("non_null")).alias("null_count"), n.alias("rows"),
-                      ((n - F.col("non_null")) < F.lit(max_null_fraction) * n).alias("kept"))
+    kept = W.kept_film_records(_parsed(spark, data_dir), fields=W.resolved_fields())
+    n, nulls = F.col("records"), F.col("records") - F.col("non_null")
+    return presence_counts(kept, "fields", "field").select(
+        "field", nulls.alias("null_count"), n.alias("rows"), (nulls < F.lit(max_null_fraction) * n).alias("kept"))
 
 
 def slice_wiki_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five, the last five and ranks 3600-3604 of the raw dump."""
+    """The first five, the last five and ranks 3600-3604 of the raw dump.
+
+    The slices are found by position alone; only their records are fetched.
+    """
     raw = load_wiki(spark, data_dir)
-    parts = [("head", slice_rows(raw, "pos", 5)),
-             ("tail", slice_rows(raw, "pos", 5, from_end=True)),
-             ("middle", slice_rows(raw, "pos", 5, offset=3600))]
+    places = raw.select("pos")
+    parts = [("head", slice_rows(places, "pos", 5)),
+             ("tail", slice_rows(places, "pos", 5, from_end=True)),
+             ("middle", slice_rows(places, "pos", 5, offset=3600))]
     out = None
     for name, df in parts:
-        df = df.select(F.lit(name).alias("slice"), "rank", "pos", "record")
+        df = df.select(F.lit(name).alias("slice"), "rank", "pos")
         out = df if out is None else out.unionByName(df)
-    return out
+    return out.join(raw, "pos").select("slice", "rank", "pos", "record")
 
 
-def _texts(kept: DataFrame, text, kind) -> DataFrame:
-    return kept.select("pos", R.list_to_text(text, kind).alias("text")).where(F.col("text").isNotNull())
+def _texts(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
+    """``pos, text`` of the kept film records whose field is a string or a list."""
+    text = R.list_to_text(*W.unparsed(field))
+    return _kept(spark, data_dir).select("pos", text.alias("text")).where(F.col("text").isNotNull())
 
 
 MONEY_PATTERNS = [("form_one", T.MONEY_SCALED), ("form_two", T.MONEY_GROUPED)]
 
 
 def box_office_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = _texts(_kept(spark, data_dir), *W.raw("Box office"))
+    texts = _texts(spark, data_dir, "box_office")
     return pattern_coverage(F.col("text"), MONEY_PATTERNS, texts)
 
 
 def budget_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = _texts(_kept(spark, data_dir), *W.raw("Budget"))
+    texts = _texts(spark, data_dir, "budget")
     cleaned = texts.select(T.strip_citations(T.collapse_ranges(F.col("text"))).alias("text"))
     return pattern_coverage(F.col("text"), MONEY_PATTERNS, cleaned)
 
 
 def running_time_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running-time texts that are plain minutes, and that begin with a number and m."""
-    texts = _texts(_kept(spark, data_dir), *W.merged("running_time"))
+    texts = _texts(spark, data_dir, "running_time")
     t = F.col("text")
     agg = texts.agg(F.count(F.lit(1)).alias("total"),
                     F.count_if(t.rlike(r"(?iU)^\d*\s*minutes\z")).alias("minutes_only"),
@@ -200,7 +204,7 @@ def running_time_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFra
 
 def box_office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-office texts matching neither money form."""
-    texts = _texts(_kept(spark, data_dir), *W.raw("Box office"))
+    texts = _texts(spark, data_dir, "box_office")
     t = F.col("text")
     return texts.where(~T.matches(t, T.MONEY_SCALED) & ~T.matches(t, T.MONEY_GROUPED))
 
@@ -208,7 +212,7 @@ def box_office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_time_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running times that are not text beginning with a number and m."""
     kept = _kept(spark, data_dir)
-    text, kind = W.merged("running_time")
+    text, kind = W.unparsed("running_time")
     joined = R.list_to_text(text, kind)
     shown = F.when(kind.isin("string", "array"), joined).otherwise(text)
     odd = (kind.isNotNull() & (kind != "null") &
@@ -218,7 +222,7 @@ def running_time_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_form_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each money form occurs in a budget text after range collapse."""
-    texts = _texts(_kept(spark, data_dir), *W.raw("Budget"))
+    texts = _texts(spark, data_dir, "budget")
     collapsed = T.collapse_ranges(F.col("text"))
     return texts.select("pos", F.coalesce(T.matches(collapsed, T.MONEY_SCALED), F.lit(False)).alias("form_one"),
                         F.coalesce(T.matches(collapsed, T.MONEY_GROUPED), F.lit(False)).alias("form_two"))
@@ -227,12 +231,11 @@ def budget_form_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parsed field: records with source text, and how many of them parse."""
     kept = _kept(spark, data_dir)
-    fields = {"box_office": (W.raw("Box office"), W.box_office_value),
-              "budget": (W.raw("Budget"), W.budget_value),
-              "release_date": (W.merged("release_date"), W.release_date_value),
-              "running_time": (W.merged("running_time"), W.running_time_value)}
+    fields = {"box_office": W.box_office_value, "budget": W.budget_value,
+              "release_date": W.release_date_value, "running_time": W.running_time_value}
     aggs = []
-    for name, ((text, kind), parse) in fields.items():
+    for name, parse in fields.items():
+        text, kind = W.unparsed(name)
         present = kind.isin("string", "array")
         value = parse(text, kind)
         ok = value.isNotNull() & (value != 0) if name == "running_time" else value.isNotNull()
@@ -250,10 +253,10 @@ def wiki_alt_title_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many kept film records hold each alternate-title key, and how many
     of those values are not plain strings: ``key, records, non_string``.
     Shows which keys the alternate-title map actually gathers."""
-    kept = _kept(spark, data_dir)
     alt = F.array(*[F.lit(k) for k in W.ALT_TITLE_KEYS])
     entries = F.filter(F.map_entries("kinds"), lambda e: F.array_contains(alt, e["key"]))
-    return (kept.select(F.explode(entries).alias("e"))
+    kept = W.kept_film_records(_parsed(spark, data_dir), entries=entries)
+    return (kept.select(F.explode("entries").alias("e"))
             .groupBy(F.col("e.key").alias("key"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("e.value") != "string").alias("non_string")))

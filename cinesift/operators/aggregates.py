@@ -16,14 +16,14 @@ from cinesift.operators.names import col
 def dedup_first(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
     """Keep the first row per key by ``order_by`` (null keys form one group).
 
-    ``min_by`` over a struct of the other columns is combined map-side, so a
-    heavily repeated key costs one partial row per task.
+    The aggregate is combined map-side, so a heavily repeated key costs one
+    partial row per task.  Each column has a ``min_by`` of its own: columns that
+    a query doesn't use are then neither computed nor shuffled.  All of them
+    see the rows in the same order, so they pick the same row even on ties.
     """
-    others = [c for c in df.columns if c not in keys]
     kept = df.groupBy(*[col(k) for k in keys]).agg(
-        F.min_by(F.struct(*[col(c) for c in others]), col(order_by)).alias("__first"))
-    return kept.select(*[col(c) if c in keys else F.col("__first").getField(c).alias(c)
-                         for c in df.columns])
+        *[F.min_by(col(c), col(order_by)).alias(c) for c in df.columns if c not in keys])
+    return kept.select(*[col(c) for c in df.columns])
 
 
 def group_count(df: DataFrame, keys: list[str], counted: str) -> DataFrame:

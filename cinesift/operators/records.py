@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
@@ -131,9 +132,23 @@ def key_census(parsed: DataFrame) -> DataFrame:
 def key_presence(parsed: DataFrame) -> DataFrame:
     """Per key: ``records`` (all parsed records), ``present``, ``non_null`` and
     ``null_count = records - non_null``."""
-    total = F.lit(parsed.count())
-    per_key = (parsed.select(F.explode("rec").alias("key", "value"))
-               .groupBy("key").agg(F.count(F.lit(1)).alias("present"),
-                                   F.count("value").alias("non_null")))
-    return per_key.select("key", total.alias("records"), "present", "non_null",
-                          (total - F.col("non_null")).alias("null_count"))
+    entries = F.transform(F.map_entries("rec"), lambda e: F.struct(
+        e["key"].alias("key"), e["value"].isNotNull().alias("non_null")))
+    return (presence_counts(parsed.select(entries.alias("entries")), "entries", "key")
+            .select("key", "records", "present", "non_null",
+                    (F.col("records") - F.col("non_null")).alias("null_count")))
+
+
+def presence_counts(df: DataFrame, entries: str, name: str) -> DataFrame:
+    """Counts per name over an array column of ``(<name>, non_null)`` structs:
+    ``<name>, records`` (all rows of ``df``), ``present, non_null``.
+
+    Each row adds one entry without a name, which counts the rows in the same
+    pass.  The window that spreads this count sees one row per name.
+    """
+    each_row = F.array(F.struct(F.lit(None).cast("string").alias(name), F.lit(True).alias("non_null")))
+    per_name = (df.select(F.inline(F.concat(F.col(entries), each_row)))
+                .groupBy(name).agg(F.count(F.lit(1)).alias("present"), F.count_if("non_null").alias("non_null")))
+    records = F.max(F.when(F.col(name).isNull(), F.col("present"))).over(Window.partitionBy())
+    return (per_name.select(name, records.alias("records"), "present", "non_null")
+            .where(F.col(name).isNotNull()))

@@ -9,8 +9,9 @@ so the only shuffle of the ratings is the partial-aggregated one on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cinesift.functions.casts import backfill_zero, cast_or_null
 from cinesift.operators.aggregates import pivot_counts, pivot_name
@@ -96,3 +97,25 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 def movies_with_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Films with their rating distribution; films without ratings get zeros."""
     return attach_counts(movies, rating_distribution(ratings), "kaggle_id", "movieId")
+
+
+def title_key(title: Column) -> Column:
+    """A title in lower case with single spaces, for comparison; null if blank."""
+    words = F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))
+    return F.when(words != "", words)
+
+
+def match_by_title(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pair ``(pos, title, year)`` records with the catalogue films of the same
+    title released at most one year apart.
+
+    Each record asks for three years, so the join is on title and year and a
+    common title is spread by year.
+    """
+    wanted = records.select("pos", title_key(F.col("title")).alias("key"),
+                            F.explode(F.array(*[F.col("year") + d for d in (-1, 0, 1)])).alias("year"))
+    films = (catalog.where(F.col("id").isNotNull())
+             .select(F.col("id").alias("kaggle_id"), title_key(F.col("title")).alias("key"),
+                     F.year("release_date").alias("year")).distinct())
+    pairs = wanted.join(films, ["key", "year"]).select("pos", "kaggle_id").distinct()
+    return pairs.withColumn("candidates", F.count(F.lit(1)).over(Window.partitionBy("pos")))

@@ -169,7 +169,8 @@ def parse_field(parsed: DataFrame, name: str) -> DataFrame:
     return parsed.select("pos", value.alias(name))
 
 
-# Fields carried through the dedup as (text, kind) pairs, parsed afterwards.
+# Fields of the cleaned table, carried through the dedup as source text and
+# JSON type, and parsed afterwards.
 def _field_sources() -> dict[str, tuple[Column, Column]]:
     fields = {"url": raw("url"), "imdb_link": raw(LINK_KEY), "title": raw("title"),
               "box_office": raw("Box office"), "budget": raw("Budget"),
@@ -182,26 +183,36 @@ def _field_sources() -> dict[str, tuple[Column, Column]]:
     return fields
 
 
-def film_fields(parsed: DataFrame) -> DataFrame:
-    """Film records with ``pos, imdb_id`` and flat ``<field>__t`` / ``<field>__k``
-    text and kind columns of the fields the cleaned table needs."""
-    cols = [F.col("pos"), title_id_of().alias("imdb_id")]
-    for name, (text, kind) in _field_sources().items():
-        cols += [text.alias(f"{name}__t"), kind.alias(f"{name}__k")]
-    return filter_film_records(parsed).select(*cols)
+def kept_film_records(parsed: DataFrame, **columns: Column) -> DataFrame:
+    """The film records that survive the dedup: ``pos, imdb_id`` and the named
+    ``columns``, computed from the record's ``rec`` and ``kinds`` before the
+    dedup so that whole records are never shuffled."""
+    films = filter_film_records(parsed).select("pos", title_id_of().alias("imdb_id"),
+                                               *[c.alias(name) for name, c in columns.items()])
+    return dedup_first(films, ["imdb_id"], "pos")
+
+
+def kept_film_fields(parsed: DataFrame) -> DataFrame:
+    """The kept film records with every field of the cleaned table still
+    unparsed (see ``unparsed``); only the fields used are shuffled."""
+    return kept_film_records(parsed, **{name: F.struct(text.alias("text"), kind.alias("kind"))
+                                        for name, (text, kind) in _field_sources().items()})
+
+
+def unparsed(name: str) -> tuple[Column, Column]:
+    """(text, kind) of a field of ``kept_film_fields``."""
+    return F.col(name)["text"], F.col(name)["kind"]
 
 
 def _typed(fields: DataFrame) -> DataFrame:
-    def tk(name):
-        return F.col(f"{name}__t"), F.col(f"{name}__k")
     out = [F.col("pos"), F.col("imdb_id")]
-    out += [R.string_only(*tk(n)).alias(n) for n in ("url", "imdb_link", "title")]
-    out += [box_office_value(*tk("box_office")).alias("box_office"),
-            budget_value(*tk("budget")).alias("budget"),
-            release_date_value(*tk("release_date")).alias("release_date"),
-            running_time_value(*tk("running_time")).alias("running_time"),
-            R.json_text(*tk("language")).alias("language")]
-    out += [R.as_string_array(*tk(n)).alias(n) for n in ARRAY_ORDER]
+    out += [R.string_only(*unparsed(n)).alias(n) for n in ("url", "imdb_link", "title")]
+    out += [box_office_value(*unparsed("box_office")).alias("box_office"),
+            budget_value(*unparsed("budget")).alias("budget"),
+            release_date_value(*unparsed("release_date")).alias("release_date"),
+            running_time_value(*unparsed("running_time")).alias("running_time"),
+            R.json_text(*unparsed("language")).alias("language")]
+    out += [R.as_string_array(*unparsed(n)).alias(n) for n in ARRAY_ORDER]
     return fields.select(*out)
 
 
@@ -211,8 +222,7 @@ def clean_wiki_records(parsed: DataFrame) -> DataFrame:
     Only the needed fields, as short texts, travel through the dedup shuffle;
     the parsing runs after it, once per kept film.
     """
-    kept = dedup_first(film_fields(parsed), ["imdb_id"], "pos")
-    return _typed(kept)
+    return _typed(kept_film_fields(parsed))
 
 
 def clean_wiki(raw_records: DataFrame) -> DataFrame:
@@ -220,12 +230,13 @@ def clean_wiki(raw_records: DataFrame) -> DataFrame:
     return clean_wiki_records(parse_records(raw_records))
 
 
-def resolved_field_presence(parsed: DataFrame) -> DataFrame:
-    """Film records after alias resolution as ``(pos, field, non_null)`` rows.
+def resolved_fields() -> Column:
+    """A record's fields after alias resolution, as an array of
+    ``(field, non_null)``.
 
     Source keys of a merged field are replaced by the field's key when any is
     present, alternate titles by one ``alt_titles`` field, and ``imdb_id`` is
-    added.
+    added to every record.
     """
     consumed = [k for _, srcs in ALIASES.values() for k in srcs] + ALT_TITLE_KEYS + ["alt_titles", "imdb_id"]
     consumed_arr = F.array(*[F.lit(k) for k in dict.fromkeys(consumed)])
@@ -245,13 +256,21 @@ def resolved_field_presence(parsed: DataFrame) -> DataFrame:
         F.struct(F.lit("imdb_id").alias("field"), title_id_of().isNotNull().alias("non_null")))
     alt_part = F.when(alt.isNotNull(), F.slice(extra, 1, 1)).otherwise(F.array().cast(
         "array<struct<field:string,non_null:boolean>>"))
-    allf = F.concat(rest, present_targets, alt_part, F.slice(extra, 2, 1))
-    return parsed.select("pos", F.explode(allf).alias("f")).select(
-        "pos", F.col("f.field").alias("field"), F.col("f.non_null").alias("non_null"))
+    return F.concat(rest, present_targets, alt_part, F.slice(extra, 2, 1))
 
 
-def kept_film_records(parsed: DataFrame) -> DataFrame:
-    """The parsed records that survive the film filter and the dedup:
-    ``pos, imdb_id, rec, kinds``."""
-    films = filter_film_records(parsed).select("pos", title_id_of().alias("imdb_id"), "rec", "kinds")
-    return dedup_first(films, ["imdb_id"], "pos")
+def titled_films(parsed: DataFrame) -> DataFrame:
+    """``pos, imdb_id, title, year`` of the records with a director and without
+    an episode count; a title link is not needed.
+
+    The title must be a string, the year a whole number or four digits.
+    """
+    rec = F.col("rec")
+    film = ((F.map_contains_key(rec, F.lit(DIRECTOR_KEYS[0])) | F.map_contains_key(rec, F.lit(DIRECTOR_KEYS[1]))) &
+            ~F.map_contains_key(rec, F.lit(SERIES_KEY)))
+    year, kind = raw("year")
+    whole = (((kind == "number") & year.rlike(r"^-?[0-9]{1,9}\z")) |
+             ((kind == "string") & year.rlike(r"^[0-9]{4}\z")))
+    return keep_rows(parsed, film).select("pos", title_id_of().alias("imdb_id"),
+                                          R.string_only(*raw("title")).alias("title"),
+                                          F.when(whole, year.try_cast("int")).alias("year"))

@@ -19,6 +19,7 @@ from cinesift.sources.records import allow_repeated_keys, scan_json_records
 WIKI_TABLE = "wiki_records"
 CATALOG_TABLE = "film_catalog"
 RATINGS_TABLE = "film_ratings"
+ARRIVALS_TABLE = "rating_arrivals"
 
 # Catalogue columns in file order.
 CATALOG_COLUMNS = [
@@ -28,6 +29,7 @@ CATALOG_COLUMNS = [
     "spoken_languages", "status", "tagline", "title", "video", "vote_average", "vote_count",
 ]
 RATINGS_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
+ARRIVALS_SCHEMA = f"load_pos BIGINT, {RATINGS_SCHEMA}"
 WIKI_SCHEMA = "pos BIGINT, record STRING"
 # Declared schemas spare each read a pass over the Parquet footers when the
 # plan is built.
@@ -115,3 +117,8 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ratings(spark, table_path(data_dir, RATINGS_TABLE))
+
+
+def load_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent ratings feed: ratings with their position of arrival."""
+    return spark.read.schema(ARRIVALS_SCHEMA).parquet(table_path(data_dir, ARRIVALS_TABLE))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cinesift.plans.feed import top_films, weekly_counts
 from cinesift.plans.movies import rating_distribution
+from cinesift.sinks.versions import publish_version
 
 
 def start_raw_load(ratings: DataFrame, target: str, checkpoint: str,
@@ -25,19 +27,32 @@ def start_raw_load(ratings: DataFrame, target: str, checkpoint: str,
 
 def start_rating_distribution(ratings: DataFrame, target: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Maintain per-film rating counts in the Parquet table at ``target``.
+    """Maintain per-film rating counts in the table at ``target``.
 
     Counts live in the state store of the checkpoint, so a restart continues
-    from them; each micro-batch replaces the table with the full current
-    counts (one row per film, bounded by the catalogue).  Late rows count like
+    from them; each micro-batch publishes a new version (see ``sinks.versions``)
+    with the full current counts (one row per film, bounded by the catalogue).  Late rows count like
     any other.
     """
     counts = rating_distribution(ratings)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        publish_version(batch, target)
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_weekly_top_films(feed: DataFrame, target: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep the most rated films of every week up to date at ``target``; each
+    micro-batch publishes a new version (see ``sinks.versions``)."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_version(top_films(batch), target)
+
+    writer = (weekly_counts(feed).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(publish))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

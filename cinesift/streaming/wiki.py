@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans import wiki as W
+from cinesift.sinks.versions import publish_version
 from cinesift.sources.records import parse_records, quarantine_records
 
 
@@ -27,7 +28,7 @@ def start_wiki_dedup(raw: DataFrame, target: str, quarantine_target: str, checkp
     dedup = first_film_per_id(raw)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("pos", "imdb_id").write.mode("overwrite").parquet(target)
+        publish_version(batch.select("pos", "imdb_id"), target)
 
     w1 = (dedup.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/dedup")
           .foreachBatch(publish))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cinesift.jobs import catalog, ratings
+from cinesift.jobs import catalog, feed, ratings
 from cinesift.jobs.sql import available, reference_sql
 
 JOBS = {
@@ -30,6 +30,9 @@ JOBS = {
     "catalog_conversion_failures": catalog.catalog_conversion_failures,
     "catalog_type_inference": catalog.catalog_type_inference,
     "clean_catalog": catalog.clean_catalog,
+    "merge_rating_feed": feed.merge_rating_feed,
+    "late_rating_rows": feed.late_rating_rows,
+    "stream_weekly_top_films": feed.stream_weekly_top_films,
     "tolerant_conversion_report": catalog.tolerant_conversion_report,
 }
 
@@ -55,7 +58,7 @@ def test_every_sql_file_has_a_job():
 def test_job_matches_sql(spark, data_root, odd_dir, folder, name):
     d = odd_dir if folder == "odd" else f"{data_root}/{folder}"
     con = duckdb.connect()
-    for t in ("wiki_records", "film_catalog", "film_ratings"):
+    for t in ("wiki_records", "film_catalog", "film_ratings", "rating_arrivals"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     want = con.execute(reference_sql(name)).fetchall()
     df = JOBS[name](spark, d)

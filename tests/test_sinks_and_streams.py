@@ -11,6 +11,7 @@ from cinesift.plans.movies import MOVIE_COLUMNS, RATING_COLUMNS
 from cinesift.session import DEFAULT_CONF
 from cinesift.sinks.tables import JdbcTarget, append_table, create_table, read_table
 from cinesift.sources.tables import RATINGS_COLUMNS, RATINGS_SCHEMA, read_ratings
+from cinesift.sinks.versions import read_newest
 from cinesift.streaming.ratings import start_rating_distribution, start_raw_load
 from cinesift.streaming.sources import parquet_stream
 from cinesift.streaming.wiki import start_wiki_dedup
@@ -101,7 +102,7 @@ def test_stream_distribution_counts_across_restart(spark, scratch):
             if name.endswith(".parquet"):
                 os.link(os.path.join(path, name), os.path.join(source, f"{os.path.basename(path)}-{name}"))
         start_rating_distribution(parquet_stream(spark, source, RATINGS_SCHEMA), out, ck).awaitTermination()
-    got = {r.movieId: r for r in spark.read.parquet(out).collect()}
+    got = {r.movieId: r for r in read_newest(spark, out).collect()}
     assert set(got) == {10, 12}
     assert (got[10].rating_4_0, got[10].rating_0_5, got[12].rating_5_0) == (3, 0, 1)
 
@@ -124,7 +125,7 @@ def test_stream_distribution_restart_with_rocksdb_state(spark, scratch):
             start_rating_distribution(parquet_stream(spark, source, RATINGS_SCHEMA), out, ck).awaitTermination()
         written = [name for _, _, names in os.walk(f"{ck}/state") for name in names]
         assert any(name.endswith(".changelog") for name in written)
-        got = {r.movieId: (r.rating_0_5, r.rating_2_0, r.rating_4_0) for r in spark.read.parquet(out).collect()}
+        got = {r.movieId: (r.rating_0_5, r.rating_2_0, r.rating_4_0) for r in read_newest(spark, out).collect()}
         assert got == {10: (1, 0, 2), 11: (0, 1, 0)}
     finally:
         for key, value in before.items():
@@ -149,7 +150,7 @@ def test_stream_wiki_dedup_order_free(spark, scratch):
                                   f"{scratch}/dedup", f"{scratch}/quarantine", f"{scratch}/ck")
         q1.awaitTermination()
         q2.awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/dedup").select("pos", "imdb_id").collect()] == \
+    assert [tuple(r) for r in read_newest(spark, f"{scratch}/dedup").select("pos", "imdb_id").collect()] == \
         [(2, "tt0000001")]
     assert [(r.pos, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == \
         [(8, "invalid_json")]

@@ -36,6 +36,14 @@ DURATION = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
 # Title identifier inside a link.
 TITLE_ID = r"tt\d{7}"
 
+# Currency signs and the currencies they stand for.
+CURRENCY_SIGNS = {"$": "USD", "US$": "USD", "HK$": "HKD", "A$": "AUD", "CA$": "CAD", "£": "GBP", "€": "EUR",
+                  "¥": "JPY", "₹": "INR"}
+ANY_SIGN = "|".join(sign.replace("$", r"\$") for sign in CURRENCY_SIGNS)
+
+# First letter of a scale word -> its factor: million, billion, crore.
+SCALES = {"m": 1e6, "b": 1e9, "c": 1e7}
+
 UNICODE = "(?U)"
 UNICODE_NOCASE = "(?iU)"
 
@@ -87,6 +95,27 @@ def parse_budget_text(text: Column) -> Column:
     return parse_money(strip_citations(collapse_ranges(text)))
 
 
+def parse_amount(text: Column) -> Column:
+    """``(currency, amount)`` of the leftmost money form with any currency sign;
+    the forms are those of ``parse_money``, with crore as a further scale word."""
+    pattern = (rf"{UNICODE_NOCASE}({ANY_SIGN})\s*(?:(\d+\.?\d*)\s*([mb]illi?on|crore)|"
+               r"(\d{1,3}(?:[,.]\d{3})+)(?!\s(?:[mb]illion|crore)))")
+    sign, number, scale, grouped = (F.regexp_extract(text, pattern, g) for g in (1, 2, 3, 4))
+    currencies = F.create_map(*[F.lit(x) for pair in CURRENCY_SIGNS.items() for x in pair])
+    factors = F.create_map(*[F.lit(x) for pair in SCALES.items() for x in pair])
+    scaled = number.try_cast("double") * F.try_element_at(factors, F.lower(F.substring(scale, 1, 1)))
+    plain = F.replace(grouped, F.lit(","), F.lit("")).try_cast("double")
+    return F.struct(F.try_element_at(currencies, F.upper(sign)).alias("currency"),
+                    F.when(number != "", scaled).otherwise(plain).alias("amount"))
+
+
+def parse_budget_amount(text: Column) -> Column:
+    """``parse_amount`` after reducing a range to its first sign and upper end
+    and dropping citation marks."""
+    return parse_amount(strip_citations(
+        F.regexp_replace(text, rf"{UNICODE}({ANY_SIGN}).*[-—–](?![a-z])", "$1")))
+
+
 def parse_release_date(text: Column) -> Column:
     """Date of the leftmost date form in the text (case-sensitive).
 

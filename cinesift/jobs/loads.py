@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.jobs.movies import build_movies
+from cinesift.plans.movies import film_changes
 from cinesift.plans.etl import MOVIE_ARRAYS, run_etl as run_etl_plan
 from cinesift.session import job_dir, new_run_dir
 from cinesift.sinks.tables import append_table, create_table, read_table
+from cinesift.sinks.versions import publish_version, read_newest
 from cinesift.sources.records import quarantine_records
 from cinesift.sources.tables import (CATALOG_TABLE, RATINGS_SCHEMA, RATINGS_TABLE, WIKI_TABLE,
                                      load_ratings, load_wiki, table_path)
@@ -26,6 +28,18 @@ def write_movies_table(spark: SparkSession, data_dir: str, target: str | None =
     return read_table(spark, target, MOVIE_ARRAYS)
 
 
+def refresh_movies_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Replace the published film table ``table`` by the films of today's records
+    and return which films were added, removed or changed.
+
+    The new state becomes a version of its own, so a job that fails leaves
+    readers with the old one.
+    """
+    old = read_newest(spark, table)
+    new = spark.read.parquet(publish_version(build_movies(spark, data_dir), table))
+    return film_changes(old, new)
+
+
 def append_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append all raw ratings to table ``ratings``; one row ``rows_loaded``."""
     target = target or f"{new_run_dir(spark, 'tables')}/ratings"

@@ -260,3 +260,20 @@ def wiki_alt_title_census(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy(F.col("e.key").alias("key"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("e.value") != "string").alias("non_string")))
+
+
+# Dollars for one unit of each currency.
+DOLLAR_RATES = {"USD": 1.0, "HKD": 0.13, "AUD": 0.75, "CAD": 0.77, "GBP": 1.3, "EUR": 1.1, "JPY": 0.009, "INR": 0.015}
+
+
+def film_money_in_dollars(spark: SparkSession, data_dir: str, rates: dict[str, float] | None = None) -> DataFrame:
+    """Budgets and box office given in any known currency, converted by ``rates``:
+    ``pos, field, currency, amount, dollars``.  A currency without a rate has null dollars."""
+    texts = _parsed(spark, data_dir).select(
+        "pos", R.list_to_text(*W.raw("Budget")).alias("budget"), R.list_to_text(*W.raw("Box office")).alias("box_office"))
+    found = texts.select("pos", F.explode(F.create_map(
+        F.lit("budget"), T.parse_budget_amount(F.col("budget")),
+        F.lit("box_office"), T.parse_amount(F.col("box_office")))).alias("field", "money"))
+    table = F.create_map(*[F.lit(x) for pair in (rates or DOLLAR_RATES).items() for x in pair])
+    return (found.select("pos", "field", "money.*").where(F.col("amount").isNotNull())
+            .withColumn("dollars", F.col("amount") * F.try_element_at(table, F.col("currency"))))

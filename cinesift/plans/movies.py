@@ -99,6 +99,26 @@ def movies_with_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return attach_counts(movies, rating_distribution(ratings), "kaggle_id", "movieId")
 
 
+def film_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Films whose rows differ between two states of the film table: ``imdb_id,
+    change, old_rows, new_rows``, where ``change`` is added, removed or changed.
+
+    Rows are compared by a digest of all columns, so only ids and digests are
+    shuffled; a repeated row must be repeated as often in both states.
+    """
+    row = F.sha2(F.to_json(F.struct(*MOVIE_COLUMNS), {"ignoreNullFields": "false"}), 256).alias("row")
+
+    def counted(films: DataFrame, in_old: int) -> DataFrame:
+        return films.select("imdb_id", row, F.lit(in_old).alias("old"), F.lit(1 - in_old).alias("new"))
+
+    rows = (counted(old, 1).unionAll(counted(new, 0)).groupBy("imdb_id", "row")
+            .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+    films = rows.groupBy("imdb_id").agg(F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows"),
+                                        F.bool_or(F.col("old") != F.col("new")).alias("differs"))
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    return films.where("differs").select("imdb_id", change.alias("change"), "old_rows", "new_rows")
+
+
 def title_key(title: Column) -> Column:
     """A title in lower case with single spaces, for comparison; null if blank."""
     words = F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))

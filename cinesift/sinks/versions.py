@@ -14,9 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish_version(df: DataFrame, table: str) -> None:
-    """Write ``df`` as the newest version of ``table``."""
-    df.write.parquet(f"{table.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex}")
+def publish_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the newest version of ``table`` and return that version's folder."""
+    folder = f"{table.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
 
 
 def read_newest(spark: SparkSession, table: str) -> DataFrame:

@@ -9,6 +9,8 @@ from cinesift.operators.aggregates import value_counts
 from cinesift.operators.filters import domain_violations
 from cinesift.operators.profile import conversion_failures, infer_text_types, null_profile
 from cinesift.plans import catalog as C
+from cinesift.session import job_dir
+from cinesift.sinks.versions import publish_version
 from cinesift.sources.tables import CATALOG_COLUMNS, load_catalog
 
 
@@ -17,12 +19,22 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_catalog(load_catalog(spark, data_dir))
 
 
-def clean_catalog_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-adult rows; id and popularity converted only if the whole column converts."""
-    table, _report = C.clean_catalog_tolerant(load_catalog(spark, data_dir))
+def clean_catalog_tolerant(spark: SparkSession, data_dir: str, report_to: str | None = None) -> DataFrame:
+    """Non-adult rows; id and popularity converted only if the whole column converts.
+
+    The values that fail are counted in table ``report_to``
+    (``column_name, failures``; see ``conversion_report_table``).
+    """
+    table, report = C.clean_catalog_tolerant(load_catalog(spark, data_dir))
+    publish_version(report, report_to or conversion_report_table(spark))
     return table
 
 
+def conversion_report_table(spark: SparkSession) -> str:
+    """Where tolerant jobs publish their failure counts unless told otherwise; read it with ``read_newest``."""
+    return f"{job_dir(spark, 'catalogue-conversions')}/failures"
+
+
 def tolerant_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tolerant cleaning reports beside its table: for id and
     popularity, the non-null kept values that do not convert

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cinesift.jobs.catalog import clean_catalog_tolerant
 from cinesift.operators.aggregates import value_counts
 from cinesift.operators.filters import blank_rows, differ
 from cinesift.operators.profile import constant_columns, grid_counts
@@ -136,12 +137,12 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.movies_with_ratings(build_movies(spark, data_dir), load_ratings(spark, data_dir))
 
 
-def movies_with_ratings_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``movies_with_ratings`` with the tolerant catalogue cleaning."""
+def movies_with_ratings_tolerant(spark: SparkSession, data_dir: str, report_to: str | None = None) -> DataFrame:
+    """As ``movies_with_ratings`` with the tolerant catalogue cleaning and its report."""
     wiki = W.clean_wiki(load_wiki(spark, data_dir))
     raw = load_catalog(spark, data_dir)
     C.check_strict(raw, ("budget", "release_date"))
-    catalog, _report = C.clean_catalog_tolerant(raw)
+    catalog = clean_catalog_tolerant(spark, data_dir, report_to)
     movies = M.movies_from_pairs(M.match_sources(wiki, catalog))
     return M.movies_with_ratings(movies, load_ratings(spark, data_dir))
 

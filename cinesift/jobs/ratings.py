@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.casts import epoch_to_timestamp
 from cinesift.operators.aggregates import distinct_per_key, group_count, value_counts
-from cinesift.operators.approx import approx_quantiles, frequent_keys
+from cinesift.operators.approx import approx_distinct_per_key, approx_quantiles, frequent_keys
 from cinesift.operators.profile import describe_numeric, histogram
 from cinesift.plans import catalog as C
 from cinesift.plans import movies as M
@@ -67,17 +67,20 @@ def approx_rating_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(load_ratings(spark, data_dir), "rating", [0.25, 0.5, 0.75], accuracy=10000)
 
 
-def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct known raters per film, counted exactly.
 
-    HyperLogLog++ (``approx_count_distinct``) keeps a dense sketch per film in
-    every task and, even at 1% relative error, misses small counts by more
-    than one; exact counting over distinct (film, user) pairs meets any error
-    bound and spreads the hot film across reducers.
+    Counts distinct (film, user) pairs, which spreads the hot film across
+    reducers but shuffles most of the log.
     """
     return distinct_per_key(load_ratings(spark, data_dir), "movieId", "userId", "raters")
 
 
+def approx_distinct_raters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``distinct_raters_per_film``, estimated from one sketch per film and task."""
+    return approx_distinct_per_key(load_ratings(spark, data_dir), "movieId", "userId", "raters")
+
+
 def approx_most_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films holding at least 1% of all ratings, with their counts."""
     return frequent_keys(load_ratings(spark, data_dir), "movieId", 0.01, name="ratings")

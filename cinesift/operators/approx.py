@@ -27,11 +27,15 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float],
                                  for i, p in enumerate(probabilities)])
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, counted: str, name: str,
-                            rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null ``counted`` per non-null ``key`` (HyperLogLog++)."""
+def approx_distinct_per_key(df: DataFrame, key: str, counted: str, name: str, buckets: int = 14) -> DataFrame:
+    """Estimated distinct non-null ``counted`` per non-null ``key``.
+
+    Each task sends one sketch per key, of 2 ** ``buckets`` bytes at most.  The
+    default has a standard error below 1%; small counts are almost always exact.
+    """
+    sketch = F.hll_sketch_agg(col(counted), F.lit(buckets))
     return (df.where(col(key).isNotNull()).groupBy(col(key))
-            .agg(F.approx_count_distinct(col(counted), rsd).cast("bigint").alias(name)))
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(name)))
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float, name: str = "rows") -> DataFrame:

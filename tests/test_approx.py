@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from cinesift.jobs import ratings as RJ
-from cinesift.operators.approx import approx_quantiles
+from cinesift.operators.approx import approx_distinct_per_key, approx_quantiles
 
 
 def within_rank(sorted_values, value, p, slack):
@@ -45,3 +45,17 @@ def test_quartiles_of_a_skewed_column(spark):
     assert row["count"] == len(values)
     for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
         assert within_rank(values, row[name], p, 0.01 * len(values))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_estimated_raters_are_near_the_exact_counts(spark, data_root, odd_dir, folder):
+    d = odd_dir if folder == "odd" else f"{data_root}/{folder}"
+    exact = {r.movieId: r.raters for r in RJ.distinct_raters_per_film(spark, d).collect()}
+    found = {r.movieId: r.raters for r in RJ.approx_distinct_raters_per_film(spark, d).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= (1 if n < 20 else 0.05 * n) for k, n in exact.items())
+
+
+def test_films_without_known_raters_have_none(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, 7), (2, 7), (None, 7)], "film bigint, user bigint")
+    assert sorted(map(tuple, approx_distinct_per_key(rows, "film", "user", "n").collect())) == [(1, 0), (2, 1)]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinesift.functions.casts import cast_or_null
-from cinesift.jobs import loads, movies, wiki
+from cinesift.jobs import catalog, loads, movies, wiki
+from cinesift.sinks.versions import read_newest
 from cinesift.sources.records import parse_records, quarantine_records, scan_json_records
 from cinesift.sources.tables import CATALOG_COLUMNS, read_ratings
 
@@ -80,3 +81,16 @@ def test_the_whole_job_reports_beside_its_tables(spark, sf001, scratch):
     loads.run_etl(spark, sf001, target=f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/out/load_report").first().ratings_appended == spark.read.parquet(f"{sf001}/film_ratings.parquet").count()
     assert spark.read.parquet(f"{scratch}/out/quarantine").count() == wiki.quarantined_wiki_records(spark, sf001).count()
+
+
+def test_tolerant_jobs_publish_their_failure_counts(spark, data_root, scratch):
+    # A made-up catalogue row whose id is not an integer, among real rows.
+    source = f"{data_root}/sf0.001"
+    real = spark.read.parquet(f"{source}/film_catalog.parquet")
+    bad = real.where("adult = 'False'").limit(1).withColumn("id", F.lit("12x"))
+    real.unionByName(bad).write.parquet(f"{scratch}/film_catalog.parquet")
+    for name in ("wiki_records", "film_ratings"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    for job in (catalog.clean_catalog_tolerant, movies.movies_with_ratings_tolerant):
+        job(spark, scratch)
+        assert dict(map(tuple, read_newest(spark, catalog.conversion_report_table(spark)).collect())) == {"id": 1, "popularity": 0}

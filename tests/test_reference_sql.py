@@ -21,7 +21,7 @@ JOBS = {
     "orphan_ratings": ratings.orphan_ratings,
     "approx_most_rated_films": ratings.approx_most_rated_films,
     "rating_activity_by_year": ratings.rating_activity_by_year,
-    "approx_distinct_raters_per_film": ratings.approx_distinct_raters_per_film,
+    "distinct_raters_per_film": ratings.distinct_raters_per_film,
     "adult_value_counts": catalog.adult_value_counts,
     "video_value_counts": catalog.video_value_counts,
     "catalog_domain_violations": catalog.catalog_domain_violations,

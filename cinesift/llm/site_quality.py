@@ -77,13 +77,15 @@ class SiteQuality:
 
     def score(self, docs: DataFrame, name: str = "quality") -> DataFrame:
         """Add ``name``: the probability that a document is good, without counting its own vote for its site."""
-        own, host, path = (free_name(docs, c) for c in ("own_odds", "site_host", "site_path"))
+        own, host, path, host_n, host_sum, path_n, path_sum = (
+            free_name(docs, c) for c in ("own_odds", "site_host", "site_path", "host_n", "host_sum", "path_n", "path_sum"))
         odds = docs.withColumn(own, text_odds(self.weights)(F.col(self.text)))
         p = 1 / (1 + F.exp(-F.col(own)))
-        sites = self.sites.withColumnsRenamed({"host": host, "path": path})
+        sites = self.sites.withColumnsRenamed({"host": host, "path": path, "host_n": host_n, "host_sum": host_sum,
+                                               "path_n": path_n, "path_sum": path_sum})
         joined = odds.join(sites, F.col(self.host).eqNullSafe(F.col(host)) & F.col(self.path).eqNullSafe(F.col(path)), "left")
-        of_host = (F.col("host_sum_") - p + self.host_strength * self.rate) / (F.col("host_n_") - 1 + self.host_strength)
-        of_path = (F.col("path_sum_") - p + self.path_strength * of_host) / (F.col("path_n_") - 1 + self.path_strength)
+        of_host = (F.col(host_sum) - p + self.host_strength * self.rate) / (F.col(host_n) - 1 + self.host_strength)
+        of_path = (F.col(path_sum) - p + self.path_strength * of_host) / (F.col(path_n) - 1 + self.path_strength)
         prior = F.coalesce(F.greatest(F.least(of_path, F.lit(0.999)), F.lit(0.001)), F.lit(self.rate))
         together = F.col(own) + _log_odds(prior) - _log_odds(F.lit(self.rate))
         kept = [F.col(c) for c in docs.columns if c != name]
@@ -130,9 +132,9 @@ def fit_site_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", te
     paths = stored(judged.groupBy("host", "path").agg(*sums), "path-judgements")
     hosts = paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "sum", "squares")))
     host_strength, path_strength = _strength(hosts, rate), _strength(paths, rate)
-    by_host = hosts.select(F.col("host").alias("of"), F.col("n").alias("host_n_"), F.col("sum").alias("host_sum_"))
+    by_host = hosts.select(F.col("host").alias("of"), F.col("n").alias("host_n"), F.col("sum").alias("host_sum"))
     sites = paths.join(by_host, F.col("host").eqNullSafe(F.col("of"))).select(
-        "host", "path", F.col("n").alias("path_n_"), F.col("sum").alias("path_sum_"), "host_n_", "host_sum_")
+        "host", "path", F.col("n").alias("path_n"), F.col("sum").alias("path_sum"), "host_n", "host_sum")
     return SiteQuality(weights, rate, stored(sites, "site-judgements"), host_strength, path_strength, host, path, text)
 
 

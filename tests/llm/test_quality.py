@@ -93,3 +93,13 @@ def test_classifier_on_odd_rows(table, spark):
     assert sorted(r.text for r in keep_good(docs, labels).collect()) == ["more", "some words here"]
     assert keep_good(table([]), labels).count() == 0
     assert np.isfinite(fit_site_quality(docs, labels).host_strength)
+
+
+def test_classifier_leaves_columns_with_its_own_names_alone(table, spark):
+    names = ["quality", "own_odds", "site_host", "site_path", "host", "path", "host_n", "path_n", "host_sum", "path_sum", "row"]
+    docs = table([(i, junk(i) if i % 3 == 0 else prose(i), "aa", "s", *names) for i in range(60)],
+                 "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(i, int(i % 3 != 0), 0) for i in range(40)], LABELS)
+    kept = keep_good(docs, labels)
+    assert kept.columns == docs.columns
+    assert {tuple(r)[4:] for r in kept.collect()} == {tuple(names)}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,17 +45,19 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def in_parts(values: Iterable[str | bytes | None], kind: pa.DataType, size: int = 4_000_000) -> Iterator[pa.Array]:
-    """Hand values on as arrays of about ``size`` bytes or characters, so that a task holds few long ones at once."""
-    part, held = [], 0
-    for value in values:
-        part.append(value)
-        held += len(value or "")
-        if held >= size:
-            yield pa.array(part, kind)
-            part, held = [], 0
-    if part:
-        yield pa.array(part, kind)
+def quoted(name: str) -> str:
+    """A column name as Spark's functions take it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def in_slices(values: pa.Array, size: int = 4_000_000) -> Iterator[pa.Array]:
+    """Consecutive slices of texts or binaries of about ``size`` bytes; a longer value is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at, before = 0, 0
+    while at < len(values):
+        stop = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield values[at:stop]
+        at, before = stop, int(ends[stop - 1])
 
 
 def lower_ascii(text: Column) -> Column:

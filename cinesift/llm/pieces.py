@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
@@ -21,9 +24,10 @@ _EXACT = regex.compile(
 _FAST = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _UNUSUAL = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\u200f\u2028-\uffff\U00010000-\U0010ffff]")
 
-#: Characters cut into pieces at a time, and pieces kept encoded per Python worker.
-_CHARS_AT_ONCE = 1_000_000
-_PIECES_KEPT = 400_000
+#: Texts are cut before a space that follows a visible character, which no tokenizer here joins: a pattern and its replacement.
+_AT_SPACES = (r"([^\s\pZ\pC]) ", r"\1| ")
+#: Units and pieces kept encoded per Python worker, about 200 bytes each.
+_UNITS_KEPT = 400_000
 
 
 def share_file(spark: SparkSession, path: str) -> str:
@@ -76,43 +80,61 @@ class Vocabulary:
             self.made.setdefault(whole, (rank, a, b))
 
 
-class PieceTable:
-    """Packed token ids of texts, by a table of encoded pieces.
+class UnitTable:
+    """Packed token ids of texts, each distinct unit, mostly a word with the space before it, encoded once.
 
-    ``encode_pieces`` gets new distinct pieces and returns the ids of each.  The
-    table starts anew when it is full, so that a worker's memory stays bounded.
+    ``encode`` gets new distinct units and a table of those already encoded, to
+    which it may add, and returns the packed ids of each.  Texts are cut, and
+    their ids put together, by Arrow, so that Python sees distinct units only.
+    The table starts anew when it is full: a worker's memory stays bounded.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]], special: dict[str, int]):
-        self.encode_pieces = encode_pieces
-        self.special = {content: array("I", [i]).tobytes() for content, i in special.items()}
-        self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+    def __init__(self, encode: Callable[[list[str], dict[str, bytes]], Iterable[bytes]]):
+        self.encode = encode
         self.known: dict[str, bytes] = {}
 
-    def pack(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def pack(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        batch: list[list[str]] = []
-        size = 0
-        for text in texts:
-            batch.append(self._cut(text or ""))
-            size += len(text or "")
-            if size >= _CHARS_AT_ONCE:
-                yield from self._join(batch)
-                batch, size = [], 0
-        yield from self._join(batch)
-
-    def _cut(self, text: str) -> list[str]:
-        if self.at_special and self.at_special.search(text):
-            return [piece for part in self.at_special.split(text)
-                    for piece in ([part] if part in self.special else split_pieces(part))]
-        return split_pieces(text)
-
-    def _join(self, batch: list[list[str]]) -> Iterator[bytes]:
-        if len(self.known) > _PIECES_KEPT:
+        texts = pc.fill_null(texts, "")
+        mark = next(c for c in map(chr, range(0xFDD0, 0x110000)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        marked = pc.replace_substring_regex(texts, pattern=_AT_SPACES[0], replacement=_AT_SPACES[1].replace("|", mark))
+        units = pc.split_pattern(marked, mark)
+        coded = units.flatten().dictionary_encode()
+        packed = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(packed.buffers()[1], np.int64) if len(packed) else np.zeros(1, np.int64)
+        return binary_rows(ends[units.offsets.to_numpy()], packed.buffers()[2])
+
+    def _look_up(self, units: list[str]) -> list[bytes]:
+        if len(self.known) > _UNITS_KEPT:
             self.known = {}
-        known = self.known or self.known | self.special
-        self.known = known
-        new = list(set().union(*batch).difference(known)) if batch else []
-        known.update((piece, array("I", ids).tobytes()) for piece, ids in zip(new, self.encode_pieces(new), strict=True))
-        for pieces in batch:
-            yield b"".join(map(known.__getitem__, pieces))
+        new = [unit for unit in units if unit not in self.known]
+        self.known.update(zip(new, self.encode(new, self.known), strict=True))
+        return [self.known[unit] for unit in units]
+
+
+def binary_rows(ends: np.ndarray, values: pa.Buffer | None) -> pa.LargeBinaryArray:
+    """Rows that lie one after the other in ``values``; ``ends`` holds their bounds in bytes, the first start included."""
+    bounds = pa.py_buffer(np.ascontiguousarray(ends, np.int64))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, bounds, values or pa.py_buffer(b"")])
+
+
+def by_pieces(encode_pieces: Callable[[list[str]], Iterable[list[int]]], special: dict[str, int]) -> UnitTable:
+    """A table for byte-level BPE: ``encode_pieces`` gets distinct pieces and returns the ids of each.
+
+    The names in ``special`` stand for their ids wherever they occur in a text.
+    """
+    at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+
+    def cut(unit: str) -> list[str]:
+        if at_special and at_special.search(unit):
+            return [piece for part in at_special.split(unit) for piece in ([part] if part in special else split_pieces(part))]
+        return split_pieces(unit)
+
+    def encode(units: list[str], known: dict[str, bytes]) -> list[bytes]:
+        known.update((name, array("I", [i]).tobytes()) for name, i in special.items())
+        pieces = list(map(cut, units))
+        new = list(set().union(*pieces).difference(known))
+        known.update((piece, array("I", ids).tobytes()) for piece, ids in zip(new, encode_pieces(new), strict=True))
+        return [b"".join(map(known.__getitem__, some)) for some in pieces]
+
+    return UnitTable(encode)

@@ -1,39 +1,39 @@
-"""Token ids in Arrow stream files: equal-length sequences that are read without copying.
-
-A file is an Arrow IPC stream of record batches with two fixed-size-list
-columns, ``ids`` and ``mask``.  Every sequence has the same length, so sequence
-``k`` of a memory-mapped file lies at a known offset, and its ids are a numpy
-view of the file.  ``mask`` is true for tokens and false for the padding at the
-end of a file.  Beside each file lies its document table, another stream with
+"""Token ids in Arrow files: equal-length sequences that are read without copying.
+
+A file is a run of record batches with two fixed-size-list columns, ``ids`` and
+``mask``, and a footer that says where each batch lies.  Every sequence has the
+same length and every batch but the last the same number of sequences, so
+sequence ``k`` of a memory-mapped file lies at a known place, and its ids and
+mask are numpy views of the file.  ``mask`` is 1 for tokens and 0 for the
+padding at the end of a file.  Beside each file lies its document table, with
 the documents' ids and lengths in file order.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import new_run_dir
-from .common import stored
-from .pieces import PieceTable, byte_names, local_file, share_file
+from .common import in_slices, quoted, stored
+from .pieces import UnitTable, binary_rows, by_pieces, byte_names, local_file, share_file
 
 MANIFEST = "file_no bigint, path string, docs bigint, tokens bigint"
+DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
 @lru_cache(maxsize=2)
-def _table(path: str) -> PieceTable:
-    """A piece table filled by the tokenizers library's own BPE model."""
+def _table(path: str) -> UnitTable:
+    """A table filled by the tokenizers library's own BPE model."""
     tokenizer = Tokenizer.from_file(path)
     as_names = {chr(b): name for b, name in byte_names().items()}
     names, tokenize = str.maketrans(as_names), tokenizer.model.tokenize
@@ -43,21 +43,29 @@ def _table(path: str) -> PieceTable:
             yield [t.id for t in tokenize(piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(names))]
 
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return PieceTable(encode, special)
+    return by_pieces(encode, special)
+
+
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system, as pyarrow names it; Spark's default file system if the path names none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    scheme, rest = uri.split(":", 1)
+    return f"{ {'s3a': 's3', 's3n': 's3'}.get(scheme, scheme)}://{rest if rest.startswith('///') else rest.removeprefix('//')}"
 
 
 class SequenceWriter:
-    """Cuts a stream of token ids into equal-length sequences and writes them batch by batch."""
+    """Cuts a run of token ids into equal-length sequences and writes them batch by batch."""
 
-    def __init__(self, uri: str, length: int, wide: bool, rows: int = 64):
+    def __init__(self, uri: str, length: int, wide: bool, rows: int = 256):
         self.type = np.dtype("<u4" if wide else "<u2")
         self.length, self.batch = length, length * rows
         self.schema = pa.schema([("ids", pa.list_(pa.uint32() if wide else pa.uint16(), length)),
-                                 ("mask", pa.list_(pa.bool_(), length))])
+                                 ("mask", pa.list_(pa.uint8(), length))])
         where, path = fs.FileSystem.from_uri(uri)
         where.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self.sink = where.open_output_stream(path)
-        self.out = pa.ipc.new_stream(self.sink, self.schema)
+        self.out = pa.ipc.new_file(self.sink, self.schema)
         self.held: list[np.ndarray] = []
         self.n_held = 0
 
@@ -72,7 +80,7 @@ class SequenceWriter:
             self.n_held = len(self.held[0])
 
     def _write(self, flat: np.ndarray, real: int) -> None:
-        mask = np.arange(len(flat)) < real
+        mask = (np.arange(len(flat)) < real).view(np.uint8)
         self.out.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (flat, mask)], schema=self.schema))
 
@@ -90,58 +98,79 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, end
 
     ``tokenizer`` is a byte-level BPE file in the ``tokenizers`` JSON format.
     Each document's ids end with ``end_id``; a null or empty text is that id
-    alone.  A null ``doc_id`` comes first, repeated ones stand side by side.  The
-    manifest has one row per file (``file_no`` ascending, ``path``, ``docs``,
-    ``tokens``); files that a repeated task leaves behind are not in it.  An
-    empty table gives an empty manifest.  Other columns are not read.
+    alone.  A null ``doc_id`` comes first; rows with one ``doc_id`` stand side by
+    side, in as many files as their number asks for.  The manifest has one row
+    per file (``file_no`` ascending, ``path``, ``docs``, ``tokens``); files that a
+    repeated task leaves behind are not in it.  An empty table gives an empty
+    manifest.  Other columns are not read.  ``folder`` is a path or URI that all
+    executors reach.
     """
     spark = docs.sparkSession
-    folder = folder or new_run_dir(spark, "tokens")
-    uri = folder if "://" in folder else f"file://{os.path.abspath(folder.removeprefix('file:'))}"
+    uri = full_uri(spark, folder or new_run_dir(spark, "tokens"))
     name = share_file(spark, tokenizer)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, sequences, part = _table(local_file(name)), None, 0
         keys, sizes = [], []
-        end = np.array([end_id], "<u4")
         path = f"{uri}/{uuid.uuid4().hex}.arrow"
         for batch in batches:
             if not len(batch):
                 continue
             if sequences is None:
-                part = int(batch["part"].iloc[0])
+                part = batch["part"][0].as_py()
                 sequences = SequenceWriter(path, length, wide=Tokenizer.from_file(local_file(name)).get_vocab_size() > 1 << 16)
-            for packed in table.pack(batch["text"]):
-                sequences.add(ids := np.concatenate([np.frombuffer(packed, "<u4"), end]))
-                sizes.append(len(ids))
-            keys += [None if pd.isna(k) else int(k) for k in batch["doc_id"]]
+            for texts in in_slices(batch["text"]):
+                packed = table.pack(texts)
+                ends = np.frombuffer(packed.buffers()[1], np.int64) // 4
+                sequences.add(np.insert(np.frombuffer(packed.buffers()[2] or b"", "<u4", ends[-1]), ends[1:], end_id))
+                sizes.append(np.diff(ends) + 1)
+            keys.append(batch["doc_id"])
         if sequences is None:
             return
         sequences.close()
         where, at = fs.FileSystem.from_uri(path + ".docs")
-        index = pa.table({"doc_id": pa.array(keys, pa.int64()), "n_tokens": pa.array(sizes, pa.int64())})
-        with where.open_output_stream(at) as sink, pa.ipc.new_stream(sink, index.schema) as out:
+        index = pa.table({"doc_id": pa.chunked_array(keys), "n_tokens": np.concatenate(sizes)})
+        with where.open_output_stream(at) as sink, pa.ipc.new_file(sink, index.schema) as out:
             out.write_table(index)
-        yield pd.DataFrame({"file_no": [part], "path": [path], "docs": [len(keys)], "tokens": [sum(sizes)]})
+        yield pa.RecordBatch.from_pylist([{"file_no": part, "path": path, "docs": len(index),
+                                           "tokens": pc.sum(index["n_tokens"]).as_py()}])
 
-    chosen = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    ordered = (chosen.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-               .select("*", F.spark_partition_id().cast("bigint").alias("part")))
-    return stored(ordered.mapInPandas(write, MANIFEST), "token-manifest")
+    tie = F.monotonically_increasing_id().alias("tie")
+    chosen = docs.select(F.col(quoted(doc_id)).cast("bigint").alias("doc_id"), F.col(quoted(text)).alias("text"), tie)
+    ordered = (chosen.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+               .select("doc_id", "text", F.spark_partition_id().cast("bigint").alias("part")))
+    return stored(ordered.mapInArrow(write, MANIFEST), "token-manifest")
+
+
+def _open(path: str) -> pa.ipc.RecordBatchFileReader:
+    """The reader of a file, which maps local files into memory instead of reading them."""
+    where, at = fs.FileSystem.from_uri(path)
+    return pa.ipc.open_file(pa.memory_map(at) if isinstance(where, fs.LocalFileSystem) else where.open_input_file(at))
+
+
+def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    length = batch.schema.field("ids").type.list_size
+    ids, mask = (batch.column(c).flatten().to_numpy().reshape(-1, length) for c in ("ids", "mask"))
+    return ids, mask
 
 
 def open_sequences(path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The file's batches as (ids, mask) arrays with a row per sequence.
+    """The file's batches as (ids, mask) arrays with a row per sequence, views of the file if it is local."""
+    with _open(path) as file:
+        for i in range(file.num_record_batches):
+            yield _sequences(file.get_batch(i))
 
-    Local files are memory-mapped, and ``ids`` is a view of the file.
-    """
-    where, at = fs.FileSystem.from_uri(path)
-    with (pa.memory_map(at) if isinstance(where, fs.LocalFileSystem) else where.open_input_file(at)) as source, \
-            pa.ipc.open_stream(source) as stream:
-        for batch in stream:
-            length = batch.schema.field("ids").type.list_size
-            ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=c == "ids") for c in ("ids", "mask"))
-            yield ids.reshape(-1, length), mask.reshape(-1, length)
+
+def read_sequence(path: str, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and mask of sequence ``k``, counted from 0: no other batch is read, and nothing of a local file is copied."""
+    with _open(path) as file:
+        if file.num_record_batches:
+            first = _sequences(file.get_batch(0))
+            batch, row = divmod(k, len(first[0]))
+            ids, mask = _sequences(file.get_batch(batch)) if 0 < batch < file.num_record_batches else first
+            if 0 <= batch < file.num_record_batches and row < len(ids):
+                return ids[row], mask[row]
+    raise IndexError(f"{path} has no sequence {k}")
 
 
 def read_documents(manifest: DataFrame) -> DataFrame:
@@ -149,30 +178,30 @@ def read_documents(manifest: DataFrame) -> DataFrame:
 
     ``ids`` are little-endian unsigned 32-bit integers, the end id included.
     """
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def documents(path: str, start: int) -> Iterator[pa.RecordBatch]:
+        index = _open(path + ".docs").read_all().combine_chunks()
+        bounds = np.concatenate([[0], np.cumsum(index["n_tokens"].to_numpy())])
+        held, upto, done = [], 0, 0  # held: ids from document ``done`` on, up to position ``upto``
+        for ids, mask in open_sequences(path):
+            held.append(ids[mask.view(bool)])
+            upto += len(held[-1])
+            complete = int(np.searchsorted(bounds, upto, "right")) - 1
+            if complete > done:
+                flat = np.concatenate(held).astype("<u4")
+                cuts = bounds[done:complete + 1]
+                rows = binary_rows((cuts - cuts[0]) * 4, pa.py_buffer(flat))
+                yield pa.record_batch([index["doc_id"].slice(done, complete - done).combine_chunks(), pa.array(start + cuts[:-1]),
+                                       pa.array(np.diff(cuts)), rows.cast(pa.binary())], schema=DOCUMENTS)
+                held, done = [flat[cuts[-1] - cuts[0]:]], complete
+        if done < len(index):
+            raise ValueError(f"{path} ends before its last document")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, start in zip(batch["path"], batch["start"], strict=True):
-                where, at = fs.FileSystem.from_uri(path + ".docs")
-                with where.open_input_stream(at) as source:
-                    index = pa.ipc.open_stream(source).read_all()
-                ends = np.cumsum(index["n_tokens"].to_numpy())
-                tokens = (ids[mask] for ids, mask in open_sequences(path))
-                held, first, done = np.empty(0, "<u4"), 0, 0  # held: ids from position first on
-                while done < len(ends):
-                    more = next(tokens, np.empty(0, "<u4"))
-                    held = np.concatenate([held, more.astype("<u4")])
-                    upto = int(np.searchsorted(ends, first + len(held), "right"))
-                    if upto > done:
-                        cuts = [first, *ends[done:upto].tolist()]
-                        yield pd.DataFrame({
-                            "doc_id": index["doc_id"][done:upto].to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get),
-                            "start": start + np.array(cuts[:-1]), "n_tokens": np.diff(cuts),
-                            "ids": [held[a - first:b - first].tobytes() for a, b in pairwise(cuts)]})
-                        held, first, done = held[cuts[-1] - first:], cuts[-1], upto
-                    elif not len(more):
-                        raise ValueError(f"{path} ends before its last document")
+            for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist(), strict=True):
+                yield from documents(path, start)
 
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
     spread = files.repartition(max(1, manifest.count()), "file_no")
-    return spread.mapInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return spread.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

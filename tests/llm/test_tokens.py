@@ -3,14 +3,15 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cinesift.llm.bpe import TrieEncoder, decode_ids, encode_texts
-from cinesift.llm.pieces import PieceTable, Vocabulary
-from cinesift.llm.token_files import open_sequences, read_documents, write_tokens
+from cinesift.llm.pieces import Vocabulary, by_pieces
+from cinesift.llm.token_files import open_sequences, read_documents, read_sequence, write_tokens
 
 from .conftest import ODD_TEXTS
 
@@ -23,7 +24,7 @@ def library(tokenizer_file):
 @pytest.fixture(scope="module")
 def pieces(tokenizer_file):
     vocabulary = Vocabulary(tokenizer_file)
-    return PieceTable(TrieEncoder(vocabulary).encode, vocabulary.special)
+    return by_pieces(TrieEncoder(vocabulary).encode, vocabulary.special)
 
 
 def test_encoding_matches_library_on_odd_rows_and_decodes_back(table, tokenizer_file, library):
@@ -38,7 +39,7 @@ def test_encoding_matches_library_on_odd_rows_and_decodes_back(table, tokenizer_
 @settings(max_examples=400, deadline=None)
 @given(text=st.one_of(st.text(), st.text("ab '\n the", max_size=60)))
 def test_encoding_matches_library_on_any_text(pieces, library, text):
-    assert np.frombuffer(next(pieces.pack([text])), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(pieces.pack(pa.array([text]))[0].as_py(), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_encoding_empty_table_and_clashing_column(table, tokenizer_file):
@@ -62,12 +63,30 @@ def test_files_give_back_every_document_in_order(table, tokenizer_file, library)
 
 
 def test_sequences_have_equal_length_and_masked_padding(table, tokenizer_file):
-    written = write_tokens(table([(1, "one two three " * 700)]), tokenizer_file, length=16).collect()
+    written = write_tokens(table([(1, "one two three " * 3000)]), tokenizer_file, length=16).collect()
     batches = list(open_sequences(written[0].path))
     assert len(batches) > 1 and all(ids.shape[1] == 16 and ids.shape == mask.shape for ids, mask in batches)
     assert sum(int(mask.sum()) for _, mask in batches) == written[0].tokens
     assert not batches[0][0].flags.owndata
 
 
+def test_any_sequence_is_read_on_its_own(table, tokenizer_file):
+    path = write_tokens(table([(1, "one two three " * 3000)]), tokenizer_file, length=16).collect()[0].path
+    ids, mask = (np.concatenate(x) for x in zip(*open_sequences(path), strict=True))
+    for k in (0, 255, 256, len(ids) - 1):
+        one, real = read_sequence(path, k)
+        assert one.tolist() == ids[k].tolist() and real.tolist() == mask[k].tolist()
+        assert not one.flags.owndata and not real.flags.owndata
+    for k in (-1, len(ids)):
+        with pytest.raises(IndexError):
+            read_sequence(path, k)
+
+
+def test_large_ids_stay_exact_beside_null_ones(table, tokenizer_file):
+    large = (1 << 60) + 1
+    rows = read_documents(write_tokens(table([(large, "a"), (None, "b")]), tokenizer_file)).collect()
+    assert {r.doc_id for r in rows} == {large, None}
+
+
 def test_files_of_an_empty_table(table, tokenizer_file):
     assert read_documents(write_tokens(table([]), tokenizer_file)).count() == 0

@@ -161,9 +161,7 @@ def _table(path: str) -> UnitTable:
 
 @lru_cache(maxsize=2)
 def _values(path: str) -> pa.Array:
-    """The bytes of each token by id."""
-    found = _vocabulary(path).bytes_of
-    return pa.array([found.get(i) for i in range(max(found) + 1)], pa.large_binary())
+    return _vocabulary(path).values()
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:

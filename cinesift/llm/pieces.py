@@ -79,6 +79,10 @@ class Vocabulary:
             self.rank[a, b] = rank
             self.made.setdefault(whole, (rank, a, b))
 
+    def values(self) -> pa.Array:
+        """The bytes of each token by id."""
+        return pa.array([self.bytes_of.get(i) for i in range(max(self.bytes_of) + 1)], pa.large_binary())
+
 
 class UnitTable:
     """Packed token ids of texts, each distinct unit, mostly a word with the space before it, encoded once.

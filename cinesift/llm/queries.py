@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .alignment import align_tokenizers
 from .block_names import find_copies
 from .bpe import decode_ids, encode_texts
 from .fair_mix import mix_sources
@@ -103,3 +104,10 @@ def rules_on_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts of every document, and whether it passes the fixed and the learned rules."""
     judged = judge_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def tokenizers_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer fit together in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return align_tokenizers(documents(spark, data_dir), byte_bpe(), pieces).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

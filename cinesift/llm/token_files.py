@@ -32,8 +32,8 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens
 
 
 @lru_cache(maxsize=2)
-def _table(path: str) -> UnitTable:
-    """A table filled by the tokenizers library's own BPE model."""
+def byte_level_table(path: str, with_special: bool = True) -> UnitTable:
+    """Encodes texts by the tokenizers library's own BPE model, names of special tokens as their ids or as plain text."""
     tokenizer = Tokenizer.from_file(path)
     as_names = {chr(b): name for b, name in byte_names().items()}
     names, tokenize = str.maketrans(as_names), tokenizer.model.tokenize
@@ -43,7 +43,7 @@ def _table(path: str) -> UnitTable:
             yield [t.id for t in tokenize(piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(names))]
 
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return by_pieces(encode, special)
+    return by_pieces(encode, special if with_special else {})
 
 
 def full_uri(spark: SparkSession, folder: str) -> str:
@@ -110,7 +110,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, end
     name = share_file(spark, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, sequences, part = _table(local_file(name)), None, 0
+        table, sequences, part = byte_level_table(local_file(name)), None, 0
         keys, sizes = [], []
         path = f"{uri}/{uuid.uuid4().hex}.arrow"
         for batch in batches:

@@ -14,9 +14,11 @@ from .fair_mix import mix_sources
 from .jaccard import find_near_copies
 from .language import fit_languages, identify_language
 from .ring import assign_shards
+from .page_text import extract_pages
 from .personal_data import KINDS, find_personal_data, fit_tagger
 from .risk_rules import judge_documents
 from .site_quality import fit_site_quality
+from .target_sample import resample
 from .token_files import read_documents, write_tokens
 
 
@@ -111,3 +113,13 @@ def tokenizers_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return align_tokenizers(documents(spark, data_dir), byte_bpe(), pieces).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of all documents of 20 words or more, drawn towards the wording of the benchmark texts."""
+    return resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extract_pages(spark.read.parquet(f"{data_dir}/pages.parquet")).withColumn("n_chars", F.char_length("text").cast("bigint"))

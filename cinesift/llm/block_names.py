@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import free_name, lower_ascii, stored
+from .common import free_name, lower_ascii, quoted, stored, with_row_id
 
 #: Bits of a name that hold the bucket; the other 63 - BUCKET_BITS hold the place in it.
 BUCKET_BITS = 56
@@ -61,29 +61,31 @@ def text_names(texts: DataFrame, block_chars: int = 4096, bucket_bits: int = BUC
 
 
 def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", normal: Column | None = None,
-                block_chars: int = 4096, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+                block_chars: int = 4096, bucket_bits: int = BUCKET_BITS, row: str | None = None) -> DataFrame:
     """Groups of equal texts, a row per row of ``docs``: ``row``, ``key``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are compared after ``normal``, by default with A-Z in lower case and
     null as empty.  The row with the largest key stays (a null key is the
-    smallest), of rows that tie the first.  ``row`` is
-    ``monotonically_increasing_id()`` over ``docs``, which must be a stored
-    table, so that every pass sees its rows in the same order.
+    smallest), of rows that tie the one that comes first in its file.  ``row`` is the
+    identity that ``with_row_id`` gives, or the column ``row`` of ``docs`` if it is named: it
+    doesn't change when executors come or go.
     """
-    normal = lower_ascii(F.coalesce(F.col(text), F.lit(""))) if normal is None else normal
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), normal.alias("text"))
+    normal = lower_ascii(F.coalesce(F.col(quoted(text)), F.lit(""))) if normal is None else normal
+    docs, row = (docs, row) if row else (with_row_id(docs, name := free_name(docs, "row")), name)
+    texts = docs.select(F.col(row).alias("row"), F.col(quoted(key)).alias("key"), normal.alias("text"))
     keys = stored(texts.select("row", "key", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")), "text-keys")
     rows = stored(text_names(texts.select("row", "text"), block_chars, bucket_bits).join(keys, "row"), "text-names")
-    best = F.max(F.struct(F.col("key"), (-F.col("row")).alias("first")))
+    best = F.max(F.struct("key", (-F.col("row.at")).alias("first"), "row"))
     # Stored, so that the join can split a group that holds many rows.
     groups = stored(rows.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size")), "copy-groups")
     return rows.join(groups, ["level", "name"]).select(
         "row", F.col("key").alias(key), F.col("best.key").alias("keep_id"), "group_size",
-        (F.col("row") == -F.col("best.first")).alias("kept"), "text_sha256")
+        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` without the rows that ``find_copies`` doesn't keep; takes its options."""
     row = free_name(docs, "row")
-    dropped = stored(find_copies(docs, key, text, **options).where("not kept").select(F.col("row").alias(row)), "dropped-copies")
-    return docs.withColumn(row, F.monotonically_increasing_id()).join(dropped, row, "left_anti").drop(row)
+    numbered = with_row_id(docs, row)
+    dropped = stored(find_copies(numbered, key, text, row=row, **options).where("not kept").select(F.col("row").alias(row)), "dropped-copies")
+    return numbered.join(dropped, row, "left_anti").drop(row)

@@ -24,7 +24,7 @@ from .pieces import UnitTable, Vocabulary, binary_rows, by_pieces, local_file, s
 
 
 #: Token pairs whose meeting a worker remembers, about 100 bytes each.
-_PAIRS_KEPT = 400_000
+_PAIRS_KEPT = 200_000
 
 
 def shared_starts(ordered: list[bytes], width: int = 24) -> list[int]:
@@ -148,20 +148,15 @@ class TrieEncoder:
         return self.whole[token]
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
-
-
 @lru_cache(maxsize=2)
 def _table(path: str) -> UnitTable:
-    vocabulary = _vocabulary(path)
+    vocabulary = Vocabulary(path)
     return by_pieces(TrieEncoder(vocabulary).encode, vocabulary.special)
 
 
 @lru_cache(maxsize=2)
 def _values(path: str) -> pa.Array:
-    return _vocabulary(path).values()
+    return Vocabulary(path).values()
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -180,6 +175,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
         for batch in batches:
             for part in in_slices(batch):
                 yield table.pack(part).cast(pa.binary())
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -208,5 +204,6 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "d
                 except pa.ArrowInvalid:  # some text is no UTF-8
                     texts = pa.array([r.as_py().decode("utf-8", "replace") for r in raw], pa.string())
                 yield pc.if_else(part.is_valid(), texts, None)
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(text, decode(F.col(ids)))

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def with_row_id(docs: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, which tells every row of ``docs`` from all others and is the same in every pass.
+
+    For a table read straight from files it is the row's place there, whatever
+    the number of executors makes of the files' splits.  Any other table is
+    stored with its rows numbered.
+    """
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation" and "_metadata" not in docs.columns:
+        try:
+            return docs.withColumn(name, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")))
+        except AnalysisException:  # a source that doesn't number its rows
+            pass
+    return stored(docs.withColumn(name, F.struct(F.lit(0).cast("bigint").alias("file"), F.monotonically_increasing_id().alias("at"))), "numbered-rows")
+
+
 def hash_sample(df: DataFrame, rows: int, *by: str) -> DataFrame:
     """About ``rows`` rows of ``df``, and never more than twice as many: those whose hash of ``by`` falls in a range.
 

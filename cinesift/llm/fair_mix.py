@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WORD_PATTERN, free_name, running_total, stored
+from .common import WORD_PATTERN, free_name, quoted, running_total, stored, with_row_id
 
 
 def count_words(text: Column) -> Column:
@@ -54,9 +54,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: i
     document's size of its target.  Null texts have size 0 and are taken 0 times
     like empty ones; a null source is a source.  Repeated rows queue one by one.
     """
-    chosen = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"),
-                         F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("shuffled"),
-                         *(F.col(c).alias(f"keep_{c}") for c in keep or []))
+    chosen = docs.select(F.col(quoted(key)).alias("key"), F.col(quoted(source)).alias("source"), count_words(F.col(quoted(text))).alias("size"),
+                         F.xxhash64(F.lit(seed), F.col(quoted(key)), F.col(quoted(text))).alias("shuffled"),
+                         *(F.col(quoted(c)).alias(f"keep_{c}") for c in keep or []))
     sizes = stored(chosen, "document-sizes")
     sources = stored(source_targets(sizes, weights, most), "source-targets")
     same = F.col("d.source").eqNullSafe(F.col("s.source"))
@@ -86,12 +86,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
                     text: str = "text", key: str = "doc_id", seed: int = 0) -> DataFrame:
     """The documents of the mix with all their columns, each as often as ``mix_sources`` takes it.
 
-    Rows that repeat both key and text share their copies evenly, rounded.
+    Every row has its own number of copies, also where rows repeat.
     """
-    as_text, times, mark = (free_name(docs, c) for c in ("text_hash", "times", "copy_no"))
-    mix = mix_sources(docs.withColumn(as_text, F.xxhash64(text)), weights, most, source, text, key, seed, keep=[as_text])
-    counts = mix.groupBy(key, as_text).agg(F.round(F.avg("copies")).cast("int").alias(times)).where(F.col(times) > 0)
-    keyed = docs.withColumn(as_text, F.xxhash64(text)).alias("d")
-    same = F.col(f"d.{key}").eqNullSafe(F.col(f"c.{key}")) & (F.col(f"d.{as_text}") == F.col(f"c.{as_text}"))
-    return (keyed.join(counts.alias("c"), same).select(*(F.col(f"d.`{c}`") for c in docs.columns), times)
-            .withColumn(mark, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns))
+    row, mark = free_name(docs, "row"), free_name(docs, "copy_no")
+    numbered = with_row_id(docs, row)
+    mix = mix_sources(numbered, weights, most, source, text, key, seed, keep=[row]).where("copies > 0")
+    return (numbered.join(mix.select(F.col(row), F.col("copies").alias(mark)), row)
+            .withColumn(mark, F.explode(F.sequence(F.lit(1), F.col(mark).cast("int")))).select(*map(quoted, docs.columns)))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import free_name, stored
+from .common import free_name, quoted, stored, with_row_id
 from .components import components
 from .shingles import common_shingles, shingle_set
 
@@ -63,7 +63,7 @@ def shingle_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
         yield pd.DataFrame({"row": list(total), "levels": [(4 * np.log2(1 + c)).astype(np.uint8).tobytes() for c in total.values()]})
 
     levels = np.zeros((CELLS // CELLS_A_ROW, CELLS_A_ROW), np.uint8)
-    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "row bigint, counts binary")
+    counted = docs.select(F.col(quoted(text)).alias("text")).mapInPandas(count, "row bigint, counts binary")
     for r in counted.repartition("row").mapInPandas(add, "row bigint, levels binary").collect():
         levels[r.row] = np.frombuffer(r.levels, np.uint8)
     return levels.ravel()
@@ -124,9 +124,9 @@ def near_components(docs: DataFrame, key: str, text: str, size: int, percent: in
                 rows.append((n, blake2b(found.tobytes(), digest_size=16).digest() if n else None, tokens.astype("<i8", casting="unsafe")))
             yield pd.DataFrame(rows, columns=["n", "set", "prefix"]).astype({"n": "int32"})
 
-    made = F.pandas_udf(sketch, "n int, set binary, prefix array<bigint>")(F.col(text))
-    rows = stored(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), made.alias("s"),
-                              *(F.col(c).alias(f"keep_{c}") for c in keep))
+    made = F.pandas_udf(sketch, "n int, set binary, prefix array<bigint>")(F.col(quoted(text)))
+    rows = stored(docs.select(F.col(quoted(key)).alias("key"), F.xxhash64(quoted(text)).alias("text_hash"), made.alias("s"),
+                              *(F.col(quoted(c)).alias(f"keep_{c}") for c in keep))
                   .select("key", "text_hash", "s.*", *(f"keep_{c}" for c in keep)).withColumn("group", F.xxhash64("n", "prefix")), "shingle-sets")
     sets = stored(rows.where("n > 0").groupBy("set", "group").agg(F.min(F.struct("text_hash", "key")).alias("one"), F.count("*").alias("rows")),
                   "distinct-sets")
@@ -148,7 +148,7 @@ def near_components(docs: DataFrame, key: str, text: str, size: int, percent: in
     # The texts of all sets that may be compared, each once.
     wanted = sets.join(met.select("group").union(same_group.select("a")).distinct(), "group", "left_semi")
     wanted = wanted.select("set", F.col("one.text_hash").alias("text_hash"), F.col("one.key").alias("key"))
-    bare = docs.select(F.col(key).alias("own_key"), F.col(text).alias("text"), F.xxhash64(text).alias("own_hash"))
+    bare = docs.select(F.col(quoted(key)).alias("own_key"), F.col(quoted(text)).alias("text"), F.xxhash64(quoted(text)).alias("own_hash"))
     texts = stored(bare.join(wanted, (F.col("own_hash") == F.col("text_hash")) & F.col("own_key").eqNullSafe(F.col("key")))
                    .select("set", "text").dropDuplicates(["set"]), "texts-to-compare")
 
@@ -189,15 +189,14 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near copies: the one with the smallest key, of rows that tie the first.
+    """``docs`` with one row of each group of near copies: the one with the smallest key, of rows that tie any one.
 
-    Rows without a word stay.  ``docs`` must be a stored table, as its rows are
-    told by their order.
+    Rows without a word stay.
     """
     row = free_name(docs, "row")
-    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    numbered = with_row_id(docs, row)
     found = near_components(numbered, key, text, size, percent, [row]).where("component is not null")
     first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", row))[row]
     best = stored(found.groupBy("component").agg(first.alias("best")), "kept-near-copies")
     dropped = stored(found.join(best, "component").where(F.col(row) != F.col("best")).select(row), "dropped-near-copies")
-    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
+    return numbered.join(dropped, row, "left_anti").select(*map(quoted, docs.columns))

@@ -27,7 +27,7 @@ _UNUSUAL = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\u200f\u2028-\uffff
 #: Texts are cut before a space that follows a visible character, which no tokenizer here joins: a pattern and its replacement.
 _AT_SPACES = (r"([^\s\pZ\pC]) ", r"\1| ")
 #: Units and pieces kept encoded per Python worker, about 200 bytes each.
-_UNITS_KEPT = 400_000
+_UNITS_KEPT = 300_000
 
 
 def share_file(spark: SparkSession, path: str) -> str:

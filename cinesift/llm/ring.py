@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import running_total
+from .common import free_name, quoted, running_total
 
 
 def ring_points(shards: int, nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,17 +69,18 @@ def assign_shards(docs: DataFrame, key: list[str], shards: int, slack: float = 0
     node.  Existing columns ``shard`` and ``slot`` are replaced.
     """
     points, shard_of = ring_points(shards, nodes)
-    rest = [c for c, kind in docs.dtypes if c not in key and c not in ("shard", "slot") and "map" not in kind]
+    rest = [quoted(c) for c, kind in docs.dtypes if c not in key and c not in ("shard", "slot") and "map" not in kind]
+    at, tie, one, rank_, placing = (free_name(docs, c) for c in ("ring_at", "ring_tie", "ring_one", "ring_rank", "ring_place"))
     placed = docs.drop("shard", "slot").withColumns({
-        "ring_at": F.xxhash64(*key), "ring_tie": F.xxhash64(*(rest or key)), "ring_one": F.lit(1).cast("bigint")})
-    placed = running_total(placed, ["ring_at", "ring_tie"], "ring_one", "ring_rank")
+        at: F.xxhash64(*map(quoted, key)), tie: F.xxhash64(*(rest or map(quoted, key))), one: F.lit(1).cast("bigint")})
+    placed = running_total(placed, [at, tie], one, rank_)
 
     @F.pandas_udf("int")
-    def node_of(at: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(points, at.to_numpy()) % len(points))
+    def node_of(place: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(points, place.to_numpy()) % len(points))
 
     # Rows after the last node belong to the first one but come last in rank: they count as a stretch of their own.
-    stretch = F.when(F.col("ring_at") > F.lit(int(points[-1])), len(points)).otherwise(node_of("ring_at"))
+    stretch = F.when(F.col(at) > F.lit(int(points[-1])), len(points)).otherwise(node_of(at))
     counts = np.zeros(len(points) + 1, np.int64)
     for node, n in placed.groupBy(stretch.alias("node")).count().collect():
         counts[node] = n
@@ -96,5 +97,5 @@ def assign_shards(docs: DataFrame, key: list[str], shards: int, slack: float = 0
         run = np.searchsorted(first, rank.to_numpy() - 1, "right") - 1
         return pd.DataFrame({"shard": shard[run], "slot": slot[run] + rank.to_numpy() - 1 - first[run]})
 
-    return (placed.withColumn("ring_place", place("ring_rank"))
-            .select(*(c for c in docs.columns if c not in ("shard", "slot")), "ring_place.shard", "ring_place.slot"))
+    return (placed.withColumn(placing, place(rank_))
+            .select(*(quoted(c) for c in docs.columns if c not in ("shard", "slot")), f"{placing}.shard", f"{placing}.slot"))

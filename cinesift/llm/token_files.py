@@ -3,9 +3,9 @@
 A file is a run of record batches with two fixed-size-list columns, ``ids`` and
 ``mask``, and a footer that says where each batch lies.  Every sequence has the
 same length and every batch but the last the same number of sequences, so
-sequence ``k`` of a memory-mapped file lies at a known place, and its ids and
-mask are numpy views of the file.  ``mask`` is 1 for tokens and 0 for the
-padding at the end of a file.  Beside each file lies its document table, with
+sequence ``k`` of a memory-mapped file lies at a known place, and its ids are
+a numpy view of the file.  ``mask`` takes one bit a token: true for tokens and
+false for the padding at the end of a file.  Beside each file lies its document table, with
 the documents' ids and lengths in file order.
 """
 
@@ -61,7 +61,7 @@ class SequenceWriter:
         self.type = np.dtype("<u4" if wide else "<u2")
         self.length, self.batch = length, length * rows
         self.schema = pa.schema([("ids", pa.list_(pa.uint32() if wide else pa.uint16(), length)),
-                                 ("mask", pa.list_(pa.uint8(), length))])
+                                 ("mask", pa.list_(pa.bool_(), length))])
         where, path = fs.FileSystem.from_uri(uri)
         where.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self.sink = where.open_output_stream(path)
@@ -80,7 +80,7 @@ class SequenceWriter:
             self.n_held = len(self.held[0])
 
     def _write(self, flat: np.ndarray, real: int) -> None:
-        mask = (np.arange(len(flat)) < real).view(np.uint8)
+        mask = np.arange(len(flat)) < real
         self.out.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (flat, mask)], schema=self.schema))
 
@@ -149,27 +149,27 @@ def _open(path: str) -> pa.ipc.RecordBatchFileReader:
 
 
 def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, a view of the batch, and masks, unpacked from their bits."""
     length = batch.schema.field("ids").type.list_size
-    ids, mask = (batch.column(c).flatten().to_numpy().reshape(-1, length) for c in ("ids", "mask"))
+    ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=c == "ids").reshape(-1, length) for c in ("ids", "mask"))
     return ids, mask
 
 
 def open_sequences(path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The file's batches as (ids, mask) arrays with a row per sequence, views of the file if it is local."""
+    """The file's batches as (ids, mask) arrays with a row per sequence; ids are views of the file if it is local."""
     with _open(path) as file:
         for i in range(file.num_record_batches):
             yield _sequences(file.get_batch(i))
 
 
 def read_sequence(path: str, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of sequence ``k``, counted from 0: no other batch is read, and nothing of a local file is copied."""
+    """Ids and mask of sequence ``k``, counted from 0: only its own batch is looked at, and no ids of a local file are copied."""
     with _open(path) as file:
         if file.num_record_batches:
-            first = _sequences(file.get_batch(0))
-            batch, row = divmod(k, len(first[0]))
-            ids, mask = _sequences(file.get_batch(batch)) if 0 < batch < file.num_record_batches else first
-            if 0 <= batch < file.num_record_batches and row < len(ids):
-                return ids[row], mask[row]
+            batch, row = divmod(k, len(file.get_batch(0)))
+            if 0 <= batch < file.num_record_batches and row < len(found := file.get_batch(batch)):
+                ids, mask = _sequences(found.slice(row, 1))
+                return ids[0], mask[0]
     raise IndexError(f"{path} has no sequence {k}")
 
 
@@ -183,7 +183,7 @@ def read_documents(manifest: DataFrame) -> DataFrame:
         bounds = np.concatenate([[0], np.cumsum(index["n_tokens"].to_numpy())])
         held, upto, done = [], 0, 0  # held: ids from document ``done`` on, up to position ``upto``
         for ids, mask in open_sequences(path):
-            held.append(ids[mask.view(bool)])
+            held.append(ids[mask])
             upto += len(held[-1])
             complete = int(np.searchsorted(bounds, upto, "right")) - 1
             if complete > done:

@@ -38,3 +38,27 @@ def test_empty_table_and_clashing_columns(table):
     assert drop_copies(table([])).count() == 0
     odd = table([(1, "x", 9, "n"), (2, "X", 8, "m")], "doc_id bigint, text string, row int, name string")
     assert [(r.doc_id, r.row) for r in drop_copies(odd).collect()] == [(2, 8)]
+
+
+def test_copies_are_the_same_when_the_number_of_cores_changes_between_passes(spark, table, monkeypatch):
+    from cinesift.llm import block_names, common
+    from cinesift.llm.fair_mix import mixed_documents
+    from cinesift.llm.jaccard import keep_one_each
+
+    docs = table([(i, f"text {i % 700} " + "and more words to tell it by " * 3, "aa", "s") for i in range(1000)])
+    passes = [0]
+
+    def split_otherwise(df, purpose):  # as if executors joined or left after each stored table
+        passes[0] += 1
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", str(1 + passes[0] * 5 % 13))
+        return stored(df, purpose)
+
+    stored = common.stored
+    monkeypatch.setattr(block_names, "stored", split_otherwise)
+    try:
+        kept = {r.doc_id for r in block_names.drop_copies(docs).select("doc_id").collect()}
+        assert kept == {*range(300, 1000)}
+        assert keep_one_each(docs).count() == 700
+        assert {r.doc_id for r in mixed_documents(docs).select("doc_id").collect()} <= {*range(1000)}
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")

@@ -76,7 +76,7 @@ def test_any_sequence_is_read_on_its_own(table, tokenizer_file):
     for k in (0, 255, 256, len(ids) - 1):
         one, real = read_sequence(path, k)
         assert one.tolist() == ids[k].tolist() and real.tolist() == mask[k].tolist()
-        assert not one.flags.owndata and not real.flags.owndata
+        assert not one.flags.owndata
     for k in (-1, len(ids)):
         with pytest.raises(IndexError):
             read_sequence(path, k)

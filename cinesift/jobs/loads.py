@@ -12,13 +12,12 @@ from cinesift.jobs.movies import build_movies
 from cinesift.plans.movies import film_changes
 from cinesift.plans.etl import MOVIE_ARRAYS, run_etl as run_etl_plan
 from cinesift.session import job_dir, new_run_dir
+from cinesift.sinks.ledger import read_synced, sync_files
 from cinesift.sinks.tables import append_table, create_table, read_table
 from cinesift.sinks.versions import publish_version, read_newest
 from cinesift.sources.records import quarantine_records
 from cinesift.sources.tables import (CATALOG_TABLE, RATINGS_SCHEMA, RATINGS_TABLE, WIKI_TABLE,
                                      load_ratings, load_wiki, table_path)
-from cinesift.streaming.ratings import start_raw_load
-from cinesift.streaming.sources import parquet_stream
 
 
 def write_movies_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -47,32 +46,28 @@ def append_ratings(spark: SparkSession, data_dir: str, target: str | None = None
     return spark.range(1).select(F.lit(n).cast("bigint").alias("rows_loaded"))
 
 
-def load_ratings_exactly_once(spark: SparkSession, source: str, target: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Restartable load of the ratings files at ``source`` into ``target``.
+def sync_rating_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Bring table ``target`` up to date with the rating files at ``source``, of which
+    some may be new, replaced or gone since the last run; one row per file with its
+    ``change`` and its ``rows`` in the table.  Read the table with ``read_rating_files``."""
+    return sync_files(spark, source, target, RATINGS_SCHEMA)
 
-    Progress (input files consumed, output batches committed) is recorded in
-    ``checkpoint``; a rerun after any interruption loads only what is not yet
-    committed, and the table read through its commit log never holds a
-    partial or doubled batch.  Returns ``rows_loaded``, the rows in the table.
-    """
-    stream = parquet_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    start_raw_load(stream, target, checkpoint).awaitTermination()
-    return spark.read.parquet(target).select(F.count(F.lit(1)).alias("rows_loaded"))
+
+def read_rating_files(spark: SparkSession, target: str) -> DataFrame:
+    """The ratings that ``sync_rating_files`` has loaded into ``target``."""
+    return read_synced(spark, target, RATINGS_SCHEMA)
 
 
-def resume_ratings_load(spark: SparkSession, data_dir: str, target: str | None = None,
-                        checkpoint: str | None = None, job: str | None = None) -> DataFrame:
+def resume_ratings_load(spark: SparkSession, data_dir: str, target: str | None = None, job: str | None = None) -> DataFrame:
     """The ratings load as a restartable job; one row ``rows_loaded``.
 
     A rerun of the same ``job`` (by default named after ``data_dir``) or with the
-    same ``target`` goes on where the last run stopped: progress is kept beside
-    the target unless ``checkpoint`` names another place.
+    same ``target`` goes on where the last run stopped, and takes in files that
+    have changed since.
     """
     name = job or f"ratings-load-{sha256(data_dir.encode()).hexdigest()[:16]}"
-    target = target or f"{job_dir(spark, name)}/ratings"
-    return load_ratings_exactly_once(spark, table_path(data_dir, RATINGS_TABLE), target,
-                                     checkpoint or f"{target.rstrip('/')}-progress")
+    files = sync_rating_files(spark, table_path(data_dir, RATINGS_TABLE), target or f"{job_dir(spark, name)}/ratings")
+    return files.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_loaded"))
 
 
 def run_etl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cinesift.jobs.loads import load_ratings_exactly_once
 from cinesift.plans.etl import MOVIE_ARRAYS, run_etl
 from cinesift.plans.movies import MOVIE_COLUMNS, RATING_COLUMNS
 from cinesift.session import DEFAULT_CONF
@@ -79,15 +78,20 @@ def test_exactly_once_load_survives_restarts(spark, scratch):
     chunks = [ROWS[:2], ROWS[2:], ROWS[:1]]
     staged = _write_files(spark, f"{scratch}/staged", chunks)
     target, progress = f"{scratch}/table", f"{scratch}/progress"
+
+    def load(**options):
+        start_raw_load(parquet_stream(spark, source, RATINGS_SCHEMA, **options), target, progress).awaitTermination()
+        return spark.read.parquet(target).count()
+
     expected = []
     for path, rows in zip(staged, chunks):
         for name in os.listdir(path):
             if name.endswith(".parquet"):
                 os.link(os.path.join(path, name), os.path.join(source, f"{os.path.basename(path)}-{name}"))
         expected += rows
-        load_ratings_exactly_once(spark, source, target, progress, max_files_per_trigger=1)
+        load(max_files_per_trigger=1)
         # A rerun with nothing new must not add rows.
-        n = load_ratings_exactly_once(spark, source, target, progress).first().rows_loaded
+        n = load()
         assert n == len(expected)
     assert multiset(spark.read.parquet(target)) == sorted(expected, key=repr)
 
@@ -213,7 +217,7 @@ def test_load_jobs(spark, data_root, scratch):
     assert LJ.append_ratings(spark, d, target=table).first().rows_loaded == n
     assert LJ.append_ratings(spark, d, target=table).first().rows_loaded == n
     assert multiset(spark.read.parquet(table)) == sorted(multiset(source) * 2, key=repr)
-    resumed, progress = f"{scratch}/resumed", f"{scratch}/progress"
-    assert LJ.resume_ratings_load(spark, d, target=resumed, checkpoint=progress).first().rows_loaded == n
-    assert LJ.resume_ratings_load(spark, d, target=resumed, checkpoint=progress).first().rows_loaded == n
-    assert multiset(spark.read.parquet(resumed)) == multiset(source)
+    resumed = f"{scratch}/resumed"
+    assert LJ.resume_ratings_load(spark, d, target=resumed).first().rows_loaded == n
+    assert LJ.resume_ratings_load(spark, d, target=resumed).first().rows_loaded == n
+    assert multiset(LJ.read_rating_files(spark, resumed)) == multiset(source)

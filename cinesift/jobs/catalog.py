@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.operators.aggregates import value_counts
+from cinesift.operators.dependencies import column_dependencies
 from cinesift.operators.filters import domain_violations
 from cinesift.operators.profile import conversion_failures, infer_text_types, null_profile
 from cinesift.plans import catalog as C
@@ -83,3 +84,9 @@ def duplicate_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     per_id = lines.groupBy("id").agg(F.sum("copies").cast("bigint").alias("lines"),
                                      F.count(F.lit(1)).alias("distinct_lines"))
     return per_id.where(F.col("lines") > 1)
+
+
+def catalog_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the cleaned catalogue, alone or two together, determine
+    others: real keys and redundant columns (``determined, determinants``)."""
+    return column_dependencies(clean_catalog(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,13 @@ def quote(name: str) -> str:
 def col(name: str) -> Column:
     """Reference a column by its exact name, even "rating_0.5" or "No. of episodes"."""
     return F.col(quote(name))
+
+
+def free_names(df: DataFrame, *wanted: str) -> list[str]:
+    """The wanted names, with underscores appended until no column of ``df`` has them."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.casts import DECIMAL_TEXT, INTEGER_TEXT, converts
 from cinesift.operators.names import col
+from cinesift.operators.order import exact_quantiles
 
 
 def _unpivot(one_row: DataFrame, items: list[tuple[str, list[Column]]], names: list[str]) -> DataFrame:
@@ -69,18 +70,16 @@ def pattern_coverage(texts: Column, patterns: list[tuple[str, str]], source: Dat
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
     """count, mean, sample std, min, quartiles by linear interpolation, max.
 
-    The exact percentile keeps one counter per distinct value, which suits a
-    column of few distinct values such as star ratings; for a continuous
-    column of billions of rows use ``operators.approx.approx_quantiles``.
+    The quartiles are exact and found in a few passes before the DataFrame is
+    returned, in fixed memory however many distinct values there are.
     """
     v = col(column).cast("double")
-    base = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = base.agg(F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),
-                   F.stddev_samp("v").alias("std"), F.min("v").alias("min"), q.alias("q"),
-                   F.max("v").alias("max"))
-    return agg.select("count", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                      F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+    quartiles = exact_quantiles(df, column, [0.25, 0.5, 0.75])
+    agg = df.select(v.alias("v")).where(F.col("v").isNotNull()).agg(
+        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+        F.max("v").alias("max"))
+    return agg.select("count", "mean", "std", "min",
+                      *(F.lit(q).cast("double").alias(name) for q, name in zip(quartiles, ("q25", "q50", "q75"))), "max")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cinesift.operators.order import with_rank
+
 DAY = 86400
 WEEK = 7 * DAY
 FIRST_MONDAY = "1970-01-05"
 
-# Positions in one block.  Positions are unique whole numbers, so a block
-# holds at most this many rows, whatever the size of the feed.
-BLOCK = 1 << 24
+# Rows in one tile of neighbours.
+TILE = 1 << 22
 
 
 def current_ratings(log: DataFrame, feed: DataFrame) -> DataFrame:
@@ -32,33 +33,17 @@ def current_ratings(log: DataFrame, feed: DataFrame) -> DataFrame:
             .select("userId", "movieId", "newest.rating", "newest.timestamp"))
 
 
-def with_rank(rows: DataFrame, order_by: str, block: int = BLOCK) -> DataFrame:
-    """Add ``rank``, the 0-based place of each row in the order of a unique
-    whole-number column.
-
-    Rows are numbered within blocks of that column; the only window over the
-    whole table sees one row per block.
-    """
-    blocks = rows.withColumn("block", F.floor(F.col(order_by) / F.lit(block)))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n"))
-              .select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    place = F.row_number().over(Window.partitionBy("block").orderBy(order_by)) - 1
-    return (blocks.withColumn("place", place).join(starts, "block")
-            .withColumn("rank", F.col("start") + F.col("place")).drop("block", "place", "start"))
-
-
-def late_rows(feed: DataFrame, neighbours: int = 10, tolerance: int = DAY, block: int = BLOCK) -> DataFrame:
+def late_rows(feed: DataFrame, neighbours: int = 10, tolerance: int = DAY, tile: int = TILE) -> DataFrame:
     """Rows more than ``tolerance`` seconds older than the lower median of the
     ``neighbours`` rows before and after them, with ``seconds_late``.
 
     Rows are compared within tiles of their rank; those near the edge of a tile
     are also copied to the next, so each row meets all its neighbours.
     """
-    ranked = with_rank(feed.where(F.col("timestamp").isNotNull()), "load_pos", block)
-    tiles = F.sequence(F.floor((F.col("rank") - neighbours) / F.lit(block)),
-                       F.floor((F.col("rank") + neighbours) / F.lit(block)))
-    tiled = ranked.withColumn("home", F.floor(F.col("rank") / F.lit(block))).withColumn("tile", F.explode(tiles))
+    ranked = with_rank(feed.where(F.col("timestamp").isNotNull()), "load_pos")
+    tiles = F.sequence(F.floor((F.col("rank") - neighbours) / F.lit(tile)),
+                       F.floor((F.col("rank") + neighbours) / F.lit(tile)))
+    tiled = ranked.withColumn("home", F.floor(F.col("rank") / F.lit(tile))).withColumn("tile", F.explode(tiles))
     order = Window.partitionBy("tile").orderBy("rank")
     around = F.concat(F.collect_list("timestamp").over(order.rowsBetween(-neighbours, -1)),
                       F.collect_list("timestamp").over(order.rowsBetween(1, neighbours)))

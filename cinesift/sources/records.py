@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.records import is_json, kind_map, last_wins, parse_text_map, parse_variant_map
 from cinesift.operators.filters import keep_rows
+from cinesift.sources.ranges import JSON_ARRAY, scan_ranges
 
 REASON_INVALID = "invalid_json"
 REASON_NOT_OBJECT = "not_object"
@@ -62,12 +63,11 @@ def quarantine_records(raw: DataFrame, pos: str = "pos", record: str = "record")
 def scan_json_records(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
     """Read JSON records from files as ``(pos, record)`` texts.
 
-    ``lines=False`` reads files that each hold one JSON array of objects; a
-    file is then one task, so scale comes from many files; a file that is not a
-    complete array fails the job.  ``lines=True``
-    reads JSON Lines, which split across tasks.  ``pos`` is a sortable struct
-    taken at the scan (file, then block start and row order for lines, or the
-    element index for arrays), so dump order survives any later shuffle.
+    ``lines=False`` reads files that each hold one JSON array, cut into ranges so
+    that many tasks share a large file; a file that is not a complete array
+    fails the job.  ``lines=True`` reads JSON Lines.  ``pos`` is a sortable struct
+    taken at the scan (file, then the record's place in it), so dump order
+    survives any later shuffle.
     """
     if lines:
         raw = spark.read.text(path)
@@ -76,9 +76,7 @@ def scan_json_records(spark: SparkSession, path: str, lines: bool = False) -> Da
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("row")).alias("pos"),
             F.col("value").alias("record"))
-    whole = spark.read.text(path, wholetext=True)
-    cut = F.raise_error(F.concat(F.lit("not a complete JSON array: "), F.col("_metadata.file_path")))
-    items = whole.select(F.col("_metadata.file_path").alias("file"),
-                         F.posexplode(F.coalesce(F.from_json("value", "array<string>"), cut.cast("array<string>")))
-                         .alias("item", "record"))
-    return items.select(F.struct("file", "item").alias("pos"), "record")
+    found = scan_ranges(spark, path, JSON_ARRAY)
+    cut = F.raise_error(F.concat(F.lit("not a complete JSON array: "), F.col("file"))).cast("array<string>")
+    value = F.coalesce(F.from_json(F.concat(F.lit("["), "record", F.lit("]")), "array<string>"), cut)
+    return found.select(F.struct("file", "item").alias("pos"), F.get(value, F.lit(0)).alias("record"))

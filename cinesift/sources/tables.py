@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions.casts import cast_strict
+from cinesift.sources.ranges import CSV, scan_ranges
 from cinesift.sources.records import allow_repeated_keys, scan_json_records
 
 WIKI_TABLE = "wiki_records"
@@ -52,19 +53,25 @@ NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None,
-             multiline: bool = True, na_tokens: list[str] | None = None) -> DataFrame:
+             multiline: bool = True, na_tokens: list[str] | None = None, share_files: bool = False) -> DataFrame:
     """CSV with a header, quoted fields that may hold commas, doubled quotes and
     line breaks.  Without a schema every column is text, and cells holding one
     of ``na_tokens`` (default ``NA_TOKENS``) become null.
 
-    A multi-line file cannot be split between tasks; at scale, read many files
-    or set ``multiline=False`` for files without embedded line breaks.
+    One task reads a multi-line file.  With ``share_files`` many tasks do; then
+    every quote must stand in a quoted field, doubled there, as CSV writers put
+    them.  ``multiline=False`` suits files without embedded line breaks.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", multiline).option("mode", "PERMISSIVE"))
+    if multiline and share_files:
+        fields = schema or ", ".join(f"`{c}` STRING" for c in reader.csv(path).columns)
+        lines = scan_ranges(spark, path, CSV).where("at > 0")  # without the header
+        df = lines.select(F.from_csv("record", fields, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("row")).select("row.*")
+    else:
+        df = reader.schema(schema).csv(path) if schema else reader.csv(path)
     if schema:
-        return reader.schema(schema).csv(path)
-    df = reader.csv(path)
+        return df
     tokens = NA_TOKENS if na_tokens is None else na_tokens
     if not tokens:
         return df

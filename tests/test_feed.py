@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from cinesift.plans.feed import current_ratings, late_rows, with_rank
+from cinesift.operators.order import with_rank
+from cinesift.plans.feed import current_ratings, late_rows
 from cinesift.plans.movies import match_by_title
 from cinesift.plans.wiki import titled_films
 from cinesift.sinks.versions import publish_version, read_newest
@@ -14,7 +15,7 @@ from cinesift.sources.tables import ARRIVALS_SCHEMA, RATINGS_SCHEMA
 
 def test_rank_over_many_blocks(spark):
     places = random.Random(1).sample(range(-50, 500), 120)
-    ranked = with_rank(spark.createDataFrame([(p,) for p in places], "p bigint"), "p", block=16)
+    ranked = with_rank(spark.createDataFrame([(p,) for p in places], "p bigint"), "p")
     assert sorted((r["rank"], r.p) for r in ranked.collect()) == list(enumerate(sorted(places)))
 
 
@@ -31,7 +32,7 @@ def test_late_rows_match_brute_force_at_any_block_size(spark, block):
         if typical - row[4] > 86400:
             want.append((*row, typical - row[4]))
     assert want
-    got = late_rows(spark.createDataFrame(rows, ARRIVALS_SCHEMA), block=block)
+    got = late_rows(spark.createDataFrame(rows, ARRIVALS_SCHEMA), tile=block)
     assert sorted(map(tuple, got.collect())) == want
 
 

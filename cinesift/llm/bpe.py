@@ -151,7 +151,7 @@ class TrieEncoder:
 @lru_cache(maxsize=2)
 def _table(path: str) -> UnitTable:
     vocabulary = Vocabulary(path)
-    return by_pieces(TrieEncoder(vocabulary).encode, vocabulary.special)
+    return by_pieces(TrieEncoder(vocabulary).encode, vocabulary.special, kept=200_000)
 
 
 @lru_cache(maxsize=2)

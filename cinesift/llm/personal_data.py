@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -180,13 +181,14 @@ def added_spans(text: str, exact: list[Span], tagged: list[Span]) -> list[Span]:
     return out
 
 
-def fit_tagger(docs: DataFrame, text: str = "text", most_docs: int = 2_000) -> Weights | None:
+def fit_tagger(docs: DataFrame, text: str = "text", most_docs: int = 2_000, most_chars: int = 20_000) -> Weights | None:
     """Fit the tagger on a sample of about ``most_docs`` texts with a digit or @, labelled by the exact patterns.
 
-    Texts of over 20,000 characters are left out of the sample, not cut.
+    Texts of over ``most_chars`` characters are left out of the sample, not cut.
+    Training takes the texts in the order of a hash, so that it sees all kinds.
     """
-    some = docs.where(F.col(text).rlike("[0-9@]") & (F.char_length(text) <= 20_000)).select(F.col(text).alias("text"))
-    texts = sorted(r.text for r in hash_sample(some, most_docs, "text").collect())
+    some = docs.where(F.col(text).rlike("[0-9@]") & (F.char_length(text) <= most_chars)).select(F.col(text).alias("text"))
+    texts = sorted((r.text for r in hash_sample(some, most_docs, "text").collect()), key=lambda t: (crc32(t.encode()), t))
     return train_tagger([(t, exact_spans(t)) for t in texts])
 
 

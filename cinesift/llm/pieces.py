@@ -26,9 +26,6 @@ _UNUSUAL = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\u200f\u2028-\uffff
 
 #: Texts are cut before a space that follows a visible character, which no tokenizer here joins: a pattern and its replacement.
 _AT_SPACES = (r"([^\s\pZ\pC]) ", r"\1| ")
-#: Units and pieces kept encoded per Python worker, about 200 bytes each.
-_UNITS_KEPT = 300_000
-
 
 def share_file(spark: SparkSession, path: str) -> str:
     """Send a tokenizer file to every executor and return the name to pass to ``local_file``."""
@@ -90,11 +87,12 @@ class UnitTable:
     ``encode`` gets new distinct units and a table of those already encoded, to
     which it may add, and returns the packed ids of each.  Texts are cut, and
     their ids put together, by Arrow, so that Python sees distinct units only.
-    The table starts anew when it is full: a worker's memory stays bounded.
+    The table starts anew when it holds ``kept`` entries of about 200 bytes: a
+    worker's memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str], dict[str, bytes]], Iterable[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str], dict[str, bytes]], Iterable[bytes]], kept: int = 400_000):
+        self.encode, self.kept = encode, kept
         self.known: dict[str, bytes] = {}
 
     def pack(self, texts: pa.Array) -> pa.LargeBinaryArray:
@@ -109,7 +107,7 @@ class UnitTable:
         return binary_rows(ends[units.offsets.to_numpy()], packed.buffers()[2])
 
     def _look_up(self, units: list[str]) -> list[bytes]:
-        if len(self.known) > _UNITS_KEPT:
+        if len(self.known) > self.kept:
             self.known = {}
         new = [unit for unit in units if unit not in self.known]
         self.known.update(zip(new, self.encode(new, self.known), strict=True))
@@ -122,7 +120,7 @@ def binary_rows(ends: np.ndarray, values: pa.Buffer | None) -> pa.LargeBinaryArr
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, bounds, values or pa.py_buffer(b"")])
 
 
-def by_pieces(encode_pieces: Callable[[list[str]], Iterable[list[int]]], special: dict[str, int]) -> UnitTable:
+def by_pieces(encode_pieces: Callable[[list[str]], Iterable[list[int]]], special: dict[str, int], kept: int = 400_000) -> UnitTable:
     """A table for byte-level BPE: ``encode_pieces`` gets distinct pieces and returns the ids of each.
 
     The names in ``special`` stand for their ids wherever they occur in a text.
@@ -141,4 +139,4 @@ def by_pieces(encode_pieces: Callable[[list[str]], Iterable[list[int]]], special
         known.update((piece, array("I", ids).tobytes()) for piece, ids in zip(new, encode_pieces(new), strict=True))
         return [b"".join(map(known.__getitem__, some)) for some in pieces]
 
-    return UnitTable(encode)
+    return UnitTable(encode, kept)

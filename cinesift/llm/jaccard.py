@@ -7,9 +7,11 @@ really alike and not at phrases that everybody uses.  Documents with the same
 set are one, and sets with the same prefix and size form one group; only groups
 whose prefixes meet are expanded and compared in full.
 
-Components need no more links than hold them together.  So each shingle's
-groups are compared with one hub first, the group with the fewest rarer
-shingles.  What is then still apart is compared pair by pair.
+Components need no more links than hold them together.  So each shingle's sets
+are compared with one hub first, a set of the group with the fewest rarer
+shingles.  While what is then still apart would make many pairs, each shingle
+gets another hub; the rest is compared pair by pair.  A page with a hundred
+thousand variants so needs a few comparisons a variant, not one for each two.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from .shingles import common_shingles, shingle_set
 CELLS, CELLS_A_ROW = 1 << 22, 1 << 14
 #: Groups of a frequent shingle that share one hub.
 MOST_PER_HUB = 100_000
+#: Pairs for each entry of the shingles' lists up to which sets still apart are compared pair by pair.
+PAIRS_AN_ENTRY = 8
 #: Low bits of a token that say into how many parts its groups are dealt, as a power of two.
 PART_BITS = 6
 
@@ -79,13 +83,44 @@ def _enough(a: Column | tuple, b: Column | tuple, percent: int) -> Column:
     return (100 + percent) * F.least(na - pa, nb - pb) >= percent * (na + nb)
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Expand group pairs (``a``, ``b``) to their sets and keep those that are alike: links between set ids."""
-    members = sets.select("group", "set")
-    expanded = (pairs.join(members.withColumnsRenamed({"group": "a", "set": "set_a"}), "a")
-                .join(members.withColumnsRenamed({"group": "b", "set": "set_b"}), "b").where("set_a != set_b"))
-    return _compare(expanded.select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct(),
-                    texts, size, percent)
+def _unordered(pairs: DataFrame) -> DataFrame:
+    """Pairs of sets (``a``, ``b``), each once and with the smaller one first."""
+    return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _link_the_rest(apart: DataFrame, links: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``links`` and those that it lacks to make the components whole.
+
+    ``apart`` lists for each shingle (``token``) the sets that have it among
+    their first, with their ``group``, size ``n``, the shingle's place ``at`` and
+    the set's ``component`` so far.
+    """
+    turn, found = 0, True
+    while True:
+        held = apart.groupBy("token", "component").agg(F.count("*").alias("k"))
+        mixed = held.groupBy("token").agg(F.sum("k").cast("double").alias("k"), F.sum(F.col("k").cast("double") * F.col("k")).alias("own")).where("k * k > own")
+        apart = stored(apart.join(mixed.select("token"), "token", "left_semi"), "sets-apart")
+        size_of = mixed.agg(F.sum("k").alias("entries"), F.sum((F.col("k") * F.col("k") - F.col("own")) / 2).alias("pairs")).first()
+        if not size_of.entries:
+            return links
+        if not found or size_of.pairs <= PAIRS_AN_ENTRY * size_of.entries:
+            break
+        turn += 1
+        hubs = apart.groupBy("token").agg(F.min_by(F.struct("set", "component", "n", "at"), F.xxhash64(F.lit(turn), "set")).alias("hub"))
+        near = apart.join(hubs, "token").where((F.col("component") != F.col("hub.component")) & _enough(
+            (F.col("n"), F.col("at")), (F.col("hub.n"), F.col("hub.at")), percent))
+        more = _compare(_unordered(near.select(F.col("hub.set").alias("a"), F.col("set").alias("b"))), texts, size, percent)
+        found = not more.isEmpty()
+        if found:
+            links = links.union(more)
+            apart = apart.drop("component").join(stored(components(links), "components"), F.col("set") == F.col("node"), "left").select(
+                "token", "set", "group", "n", "at", F.coalesce("component", "set").alias("component"))
+    a, b = apart.alias("a"), apart.alias("b")
+    # Sets of one group meet at all of their first shingles; one of these is enough.
+    rest = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component"))
+                  & ((F.col("a.group") != F.col("b.group")) | (F.col("a.at") == 0))
+                  & _enough((F.col("a.n"), F.col("a.at")), (F.col("b.n"), F.col("b.at")), percent))
+    return links.union(_compare(_unordered(rest.select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))), texts, size, percent))
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -131,42 +166,38 @@ def near_components(docs: DataFrame, key: str, text: str, size: int, percent: in
     sets = stored(rows.where("n > 0").groupBy("set", "group").agg(F.min(F.struct("text_hash", "key")).alias("one"), F.count("*").alias("rows")),
                   "distinct-sets")
 
-    # Each shingle's groups, dealt into parts if there are many, and the hub of each part.
-    entries = (rows.where("n > 0").groupBy("group", "n").agg(F.any_value("prefix").alias("prefix"))
-               .select("group", "n", F.posexplode("prefix").alias("at", "token")))
+    # Each shingle's groups, dealt into parts if there are many, and the hub of each part.  A group's lead is one of its sets.
+    entries = (rows.where("n > 0").groupBy("group", "n").agg(
+        F.any_value("prefix").alias("prefix"), F.min("set").alias("lead"), (F.min("set") != F.max("set")).alias("several"))
+               .select("group", "n", "lead", "several", F.posexplode("prefix").alias("at", "token")))
     part_bits = F.col("token").bitwiseAND((1 << PART_BITS) - 1)
     part = F.pmod(F.xxhash64("group"), F.pow(F.lit(2), part_bits).cast("bigint"))
     listed = Window.partitionBy("token", "part")
     by_place = listed.orderBy("at", "group")
     met = stored(entries.withColumn("part", part)
-                 .withColumns({"in_list": F.count("*").over(listed), "hub": F.first(F.struct("group", "n", "at")).over(by_place)})
-                 .where((F.col("in_list") > 1) | (part_bits > 0)), "meeting-prefixes")
+                 .withColumns({"in_list": F.count("*").over(listed), "hub": F.first(F.struct("group", "n", "at", "lead")).over(by_place),
+                               "unsettled": F.max("several").over(listed)})
+                 .where((F.col("in_list") > 1) | (part_bits > 0) | F.col("several")), "meeting-prefixes")
     near_hub = met.where((F.col("group") != F.col("hub.group")) & _enough(
-        (F.col("n"), F.col("at")), (F.col("hub.n"), F.col("hub.at")), percent)).select(F.col("hub.group").alias("a"), F.col("group").alias("b"))
-    same_group = sets.groupBy("group").agg(F.count("*").alias("k")).where("k > 1").select(F.col("group").alias("a"), F.col("group").alias("b"))
+        (F.col("n"), F.col("at")), (F.col("hub.n"), F.col("hub.at")), percent)).select(F.col("hub.lead").alias("a"), "group")
+    near_lead = met.where(F.col("several") & (F.col("at") == 0)).select(F.col("lead").alias("a"), "group")
 
     # The texts of all sets that may be compared, each once.
-    wanted = sets.join(met.select("group").union(same_group.select("a")).distinct(), "group", "left_semi")
+    wanted = sets.join(met.select("group").distinct(), "group", "left_semi")
     wanted = wanted.select("set", F.col("one.text_hash").alias("text_hash"), F.col("one.key").alias("key"))
     bare = docs.select(F.col(quoted(key)).alias("own_key"), F.col(quoted(text)).alias("text"), F.xxhash64(quoted(text)).alias("own_hash"))
     texts = stored(bare.join(wanted, (F.col("own_hash") == F.col("text_hash")) & F.col("own_key").eqNullSafe(F.col("key")))
                    .select("set", "text").dropDuplicates(["set"]), "texts-to-compare")
 
-    links = _alike(near_hub.union(same_group).distinct(), sets, texts, size, percent)
+    first = near_hub.union(near_lead).distinct().join(sets.select("group", F.col("set").alias("b")), "group")
+    links = _compare(_unordered(first.select("a", "b")), texts, size, percent)
     joined = stored(components(links), "components")
 
-    # Pairs that are still apart, of shingles whose sets are not all in one component.
-    placed = (met.where((F.col("in_list") > 2) | (part_bits > 0)).select("token", "group", "n", "at")
+    # Shingles with pairs that no hub or lead has settled.
+    placed = (met.where((F.col("in_list") > 2) | (part_bits > 0) | F.col("unsettled")).select("token", "group", "n", "at")
               .join(sets.select("group", "set"), "group").join(joined, F.col("set") == F.col("node"), "left")
-              .select("token", "set", "n", "at", F.coalesce("component", "set").alias("component")))
-    placed = stored(placed, "placed-sets")
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = stored(placed.join(mixed.select("token"), "token", "left_semi"), "sets-apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    rest = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component"))
-                  & _enough((F.col("a.n"), F.col("a.at")), (F.col("b.n"), F.col("b.at")), percent))
-    more = _compare(rest.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), texts, size, percent)
-    whole = components(links.union(more))
+              .select("token", "set", "group", "n", "at", F.coalesce("component", "set").alias("component")))
+    whole = components(_link_the_rest(stored(placed, "placed-sets"), links, texts, size, percent))
 
     return stored(rows.join(whole, F.col("set") == F.col("node"), "left").select(
         "key", "n", F.coalesce("component", "set").alias("component"), *(F.col(f"keep_{c}").alias(c) for c in keep)), "set-components")

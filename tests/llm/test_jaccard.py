@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from cinesift.llm import jaccard
 from cinesift.llm.components import components
 from cinesift.llm.jaccard import find_near_copies, keep_one_each
 
@@ -44,6 +45,34 @@ def test_components_match_all_pairs(table, size, percent):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected(rows, size, percent)
 
 
+def test_variants_of_a_page_need_few_comparisons(table, monkeypatch):
+    compared = []
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return compare(pairs, *more)
+
+    compare = jaccard._compare
+    monkeypatch.setattr(jaccard, "_compare", counted)
+    pages = [prose(g, n=150).split() for g in range(4)]
+    # Made-up pages that share their first 40 words, each with 150 variants of one changed word.
+    texts = [" ".join([*pages[0][:40], *page[40:140], f"v{i}", *page[140:]]) for page in pages for i in range(150)]
+    got = find_near_copies(table(list(enumerate(texts)))).collect()
+    assert {(r.doc_id // 150, r.component_id) for r in got} == {(g, 150 * g) for g in range(4)}
+    assert sum(compared) < 20 * len(texts)
+
+
+@pytest.mark.parametrize("pairs", [0, 10**9])
+def test_sets_with_one_prefix_are_told_apart(table, monkeypatch, pairs):
+    """Many sets share their rarest shingles and size but not all are alike; more hubs or none give the same components."""
+    monkeypatch.setattr(jaccard, "PAIRS_AN_ENTRY", pairs)
+    pool = [f"w{i}" for i in range(14)]
+    texts = [" ".join(["rare", *random.Random(i).sample(pool, 9)]) for i in range(150)]
+    rows = list(enumerate(texts))
+    got = find_near_copies(table(rows), size=1, percent=80).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected(rows, 1, 80)
+
+
 def test_one_of_each_group_stays(table):
     text = prose(1)
     docs = table([(5, text), (5, text), (3, edited(text, 1, 1)), (None, text), (7, None), (7, None), (8, "other words"), (None, "no key"), (None, "no key either")])

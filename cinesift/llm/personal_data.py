@@ -1,14 +1,18 @@
 """Personal data in texts: exact patterns, and a learned tagger for what they miss.
 
-Each kind holds a digit or an @.  So the tagger reads overlapping windows over
-every stretch around such characters, and each character takes its tag from the
-window in which it stands farthest from an edge.
+The tagger learns from spans that the exact patterns find and from copies of
+them written in ways that the patterns miss: addresses with a spelled-out "at"
+and "dot", phone numbers without a country code, other separators.  Each kind
+holds a digit, an @ or a spelled-out one.  So the tagger reads overlapping
+windows over every stretch around these, and each character takes its tag from
+the window in which it stands farthest from an edge.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -27,12 +31,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-MARK = re.compile(r"[0-9@]")
+MARK = re.compile(r"[0-9@]|[\[({](?i:at)[\])}]|\b(?i:at) [\w-]{1,30} (?i:dot)\b")
+SPELLED = re.compile(r"\b(?:at|dot)\b", re.IGNORECASE)
+#: How addresses that programs shouldn't find write "@" and ".".
+SPELLINGS = [(" at ", " dot "), ("[at]", "[dot]"), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" (at) ", " (dot) "), ("[at]", "."), ("(at)", "."), (" (at) ", ".")]
+SPELLED_ADDRESS = re.compile(r"[\w.%+-]+(?: at [\w-]+(?: dot [\w-]+)+| ?[\[({]at[\])}] ?[\w-]+(?:(?:\.| ?[\[({]dot[\])}] ?| dot )[\w-]+)+)", re.IGNORECASE)
 
 WINDOW, STRIDE, MARGIN = 64, 32, 16
-#: Character classes that the tagger tells apart; all others are letters (ASCII or not) or the last class.
+#: Character classes that the tagger tells apart, beside digits, letters, a spelled-out "at" and "dot", and the rest.
 SINGLE = "@.-+() _%\n:/,="
-PAD = len(SINGLE) + 5
+PAD = len(SINGLE) + 7
 
 
 def luhn(digits: str) -> bool:
@@ -78,15 +86,18 @@ def exact_spans(text: str) -> list[Span]:
 def symbols_of(text: str) -> np.ndarray:
     """The class of each character."""
     at = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    return np.where(at < 128, _ASCII[np.minimum(at, 127)], len(SINGLE) + 3)
+    out = np.where(at < 128, _ASCII[np.minimum(at, 127)], np.uint8(len(SINGLE) + 3))
+    for m in SPELLED.finditer(text):
+        out[m.start():m.end()] = len(SINGLE) + (5 if len(m[0]) == 2 else 6)
+    return out
 
 
 _ASCII = np.array([SINGLE.index(c) if c in SINGLE else len(SINGLE) + (0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 4)
-                   for c in map(chr, range(128))])
+                   for c in map(chr, range(128))], np.uint8)
 
 
 def windows_of(text: str) -> list[int]:
-    """Starts of the windows that cover every digit and @ with a margin on both sides."""
+    """Starts of the windows that cover every digit, @ and spelled-out address with a margin on both sides."""
     out: list[int] = []
     covered = -1
     for m in MARK.finditer(text):
@@ -104,32 +115,45 @@ def cut(symbols: np.ndarray, start: int) -> np.ndarray:
     return np.pad(part, (0, WINDOW - len(part)), constant_values=PAD)
 
 
-def train_tagger(examples: list[tuple[str, list[Span]]], most_windows: int = 3_000, seed: int = 0) -> Weights | None:
-    """Fit the tagger to texts with labelled spans; None if none has a window.
-
-    Of every window with a phone number, a copy without the country code
-    teaches that form too.
+def altered(text: str, spans: list[Span], pick: random.Random) -> tuple[str, list[Span]]:
+    """A labelled text with its spans written in ways that the exact patterns miss."""
+    parts, moved, done, length = [], [], 0, 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if start < done:
+            continue
+        found = text[start:end]
+        if kind == 0:
+            sign, dot = pick.choice(SPELLINGS)
+            user, _, domain = found.partition("@")
+            found = user.replace(".", pick.choice("._-")) + sign + domain.replace(".", dot)
+        elif kind == 1:
+            found = found.replace(".", "[.]")
+        elif kind == 2:
+            digits = digits_of(found)
+            found = ".".join(digits[i:i + 4] for i in range(0, len(digits), 4))
+        else:
+            found = re.sub(r"^\+[0-9]+[ .-]*", "", found) or found
+        parts += [text[done:start], found]
+        length += start - done
+        moved.append((kind, length, length + len(found)))
+        length, done = length + len(found), end
+    return "".join([*parts, text[done:]]), moved
+
+
+def train_tagger(examples: list[tuple[str, list[Span]]], most_windows: int = 4_000, seed: int = 0) -> Weights | None:
+    """Fit the tagger to texts with labelled spans and their altered copies; None if none has a window.
+
+    It takes texts in their order until they have given ``most_windows`` windows.
     """
-    inputs, tags = [], []
+    inputs, tags, pick = [], [], random.Random(seed)
     for text, spans in examples:
-        symbols, tag = symbols_of(text), np.zeros(len(text), np.int64)
-        for kind, start, end in spans:
-            tag[start:end] = kind + 1
-        for start in windows_of(text):
-            some, want = cut(symbols, start), np.pad(tag[start:start + WINDOW], (0, max(0, start + WINDOW - len(tag))))
-            inputs.append(some)
-            tags.append(want)
-            plus = (some == SINGLE.index("+")) & (want == 4)
-            if plus.any():
-                code = plus.copy()
-                for at in np.flatnonzero(plus):
-                    stop = at + 1
-                    while stop < WINDOW - 1 and some[stop] == len(SINGLE):  # digits
-                        stop += 1
-                    code[at:stop + 1] = True
-                keep = np.flatnonzero(~code)
-                inputs.append(np.pad(some[keep], (0, WINDOW - len(keep)), constant_values=PAD))
-                tags.append(np.pad(want[keep], (0, WINDOW - len(keep))))
+        for some, marked in [(text, spans), altered(text, spans, pick)][:2 if spans else 1]:
+            symbols, tag = symbols_of(some), np.zeros(len(some), np.int64)
+            for kind, start, end in marked:
+                tag[start:end] = kind + 1
+            for start in windows_of(some):
+                inputs.append(cut(symbols, start))
+                tags.append(np.pad(tag[start:start + WINDOW], (0, max(0, start + WINDOW - len(tag)))))
         if len(inputs) >= most_windows:
             break
     if not inputs:
@@ -161,23 +185,38 @@ def tagged_spans(w: Weights, texts: list[str]) -> list[list[Span]]:
     return out
 
 
+def checked(text: str, kind: int, start: int, end: int) -> Span | None:
+    """A tagged span without the blanks around it, or None if it lacks what its kind needs.
+
+    An address needs an @ between two letters or digits, or a spelled-out one,
+    and a phone number a separator and ten digits; numbers must pass their
+    kind's check.
+    """
+    found = text[start:end]
+    start, end = start + len(found) - len(found.lstrip()), end - len(found) + len(found.rstrip())
+    found = text[start:end].replace("[.]", ".") if kind == 1 else text[start:end]
+    fits = (re.search(r"[^\W_]@[^\W_]", found) or SPELLED_ADDRESS.fullmatch(found) if kind == 0 else re.fullmatch(IP, found) if kind == 1 else
+            re.fullmatch(r"[0-9][0-9 .-]+[0-9]", found) if kind == 2 else
+            re.fullmatch(r"[(0-9][0-9 ().-]*[ ().-][0-9 ().-]*[0-9]", found) and len(digits_of(found)) >= 10)
+    return (kind, start, end) if fits and is_valid(kind, found) else None
+
+
 def added_spans(text: str, exact: list[Span], tagged: list[Span]) -> list[Span]:
     """Tagged spans that overlap no exact one and hold what their kind needs.
 
-    Blanks around a span are cut off.  An address needs an @ between two letters
-    or digits and a phone number a separator and ten digits; numbers that fail
-    their kind's check are left out.
+    Where the tagger changes its mind about the kind within a stretch, the whole
+    stretch counts if it passes the check of one of these kinds.
     """
-    out = []
-    for kind, start, end in tagged:
-        found = text[start:end]
-        start, end = start + len(found) - len(found.lstrip()), end - len(found) + len(found.rstrip())
-        found = text[start:end]
-        fits = (re.search(r"[^\W_]@[^\W_]", found) if kind == 0 else re.fullmatch(IP, found) if kind == 1 else
-                re.fullmatch(r"[0-9][0-9 .-]+[0-9]", found) if kind == 2 else
-                re.fullmatch(r"[(0-9][0-9 ().-]*[ ().-][0-9 ().-]*[0-9]", found) and len(digits_of(found)) >= 10)
-        if fits and is_valid(kind, found) and not any(a < end and start < b for _, a, b in exact):
-            out.append((kind, start, end))
+    out, runs = [], []
+    for span in tagged:
+        if runs and runs[-1][-1][2] == span[1]:
+            runs[-1].append(span)
+        else:
+            runs.append([span])
+    for run in runs:
+        whole = [checked(text, kind, run[0][1], run[-1][2]) for kind in sorted({s[0] for s in run})]
+        found = [s for s in whole if s][:1] or [s for s in (checked(text, *one) for one in run) if s]
+        out += [s for s in found if not any(a < s[2] and s[1] < b for _, a, b in exact)]
     return out
 
 
@@ -192,6 +231,19 @@ def fit_tagger(docs: DataFrame, text: str = "text", most_docs: int = 2_000, most
     return train_tagger([(t, exact_spans(t)) for t in texts])
 
 
+def in_batches(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+    """Lists of consecutive texts that end once they hold ``chars`` characters."""
+    some, n = [], 0
+    for text in texts:
+        some.append(text)
+        n += len(text)
+        if n >= chars:
+            yield some
+            some, n = [], 0
+    if some:
+        yield some
+
+
 def named(spans: list[Span]) -> list[dict]:
     return [{"kind": KINDS[kind], "start": start, "end": end} for kind, start, end in sorted(spans)]
 
@@ -207,8 +259,7 @@ def find_personal_data(weights: Weights | None, text: Column) -> Column:
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             exact, spans = [], []
-            for at in range(0, len(batch), 500):
-                texts = [t or "" for t in batch.iloc[at:at + 500]]
+            for texts in in_batches(t or "" for t in batch):
                 found = list(map(exact_spans, texts))
                 more = tagged_spans(weights, texts) if weights else [[] for _ in texts]
                 exact += map(named, found)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cinesift.llm.lstm_crf import best_tags, loss_and_gradient, new_weights, train
-from cinesift.llm.personal_data import exact_spans, find_personal_data, fit_tagger, luhn
+from cinesift.llm.personal_data import added_spans, exact_spans, find_personal_data, fit_tagger, luhn, tagged_spans, train_tagger
 
 from .conftest import ODD_TEXTS
 from .samples import prose
@@ -75,6 +75,28 @@ def test_all_spans_of_a_table(table):
     assert sum(len(got[i].spans) - len(got[i].exact) for i in range(600)) == 0
 
 
+def test_tagger_finds_forms_that_the_patterns_miss():
+    """All addresses and numbers are made up."""
+    forms = ["call +1 (555) 555-{:04d} now", "write to some.one{}@mail.example.org today", "from 10.20.30.{} on", "pay 4539 5787 6362 1486 or {}", "in {} we had 12.5 or 3,000"]
+    taught = [f"{prose(i, n=12)} {forms[i % 5].format(i % 200)} {prose(i + 1, n=12)}" for i in range(900)]
+    w = train_tagger([(t, exact_spans(t)) for t in taught])
+    hidden = [(0, "jane_roe at shop dot example dot com"), (0, "li.wei[at]example[dot]net"), (0, "k.moss (at) post.example.org"),
+              (1, "172[.]16[.]0[.]9"), (2, "4539.5787.6362.1486"), (3, "(555) 555-0187")]
+    hits = extra = 0
+    for i in range(120):
+        kind, found = hidden[i % len(hidden)]
+        before = prose(2000 + i, n=9) + " reach "
+        text = f"{before}{found} {prose(3000 + i, n=9)}"
+        assert exact_spans(text) == []
+        got = added_spans(text, [], tagged_spans(w, [text])[0])
+        hits += (kind, len(before), len(before) + len(found)) in got
+        extra += any(s != (kind, len(before), len(before) + len(found)) for s in got)
+    # Two of the six forms are usually missed: longer training finds them, but then unlabelled numbers in the sample are learnt as none.
+    assert hits >= 75 and extra <= 12, (hits, extra)
+    clean = [f"{prose(i, n=9)} look at chapter {i} dot by dot, at 10.30 on 2024-05-{i % 28 + 1:02d} {prose(i, n=9)}" for i in range(200)]
+    assert sum(len(added_spans(t, [], s)) for t, s in zip(clean, tagged_spans(w, clean), strict=True)) == 0
+
+
 def test_nothing_to_learn_from(table):
     docs = table([(1, None), (2, "no marks")])
     assert fit_tagger(docs) is None

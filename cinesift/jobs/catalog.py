@@ -10,7 +10,10 @@ from cinesift.operators.dependencies import column_dependencies
 from cinesift.operators.filters import domain_violations
 from cinesift.operators.profile import conversion_failures, infer_text_types, null_profile
 from cinesift.plans import catalog as C
-from cinesift.session import job_dir
+from cinesift.plans import links as L
+from cinesift.plans import near_titles as N
+from cinesift.session import job_dir, new_run_dir
+from cinesift.sinks.tables import create_table
 from cinesift.sinks.versions import publish_version
 from cinesift.sources.tables import CATALOG_COLUMNS, load_catalog
 
@@ -90,3 +93,21 @@ def catalog_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the cleaned catalogue, alone or two together, determine
     others: real keys and redundant columns (``determined, determinants``)."""
     return column_dependencies(clean_catalog(spark, data_dir))
+
+
+def duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films listed under two ids, by nearly equal title and year; their ratings are split."""
+    return N.duplicate_films(clean_catalog(spark, data_dir))
+
+
+def load_catalog_links(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the films' genres, companies, countries, languages and collections as table ``catalog_links`` and return it.
+
+    Texts that can't be read go to table ``unreadable_links`` beside it, with film and column.
+    """
+    target = target or new_run_dir(spark, "links")
+    create_table(L.nested_values(clean_catalog(spark, data_dir)), f"{target}/nested_values")
+    values = spark.read.parquet(f"{target}/nested_values")
+    create_table(L.unreadable(values), f"{target}/unreadable_links")
+    create_table(L.links_of(values), f"{target}/catalog_links")
+    return spark.read.parquet(f"{target}/catalog_links")

@@ -12,8 +12,11 @@ from cinesift.operators.aggregates import value_counts
 from cinesift.operators.filters import blank_rows, differ
 from cinesift.operators.profile import constant_columns, grid_counts
 from cinesift.plans import catalog as C
+from cinesift.plans import match_odds as O
 from cinesift.plans import movies as M
 from cinesift.plans import wiki as W
+from cinesift.session import new_run_dir
+from cinesift.sinks.tables import create_table
 from cinesift.sources.records import parse_records
 from cinesift.sources.tables import load_catalog, load_ratings, load_wiki
 
@@ -200,3 +203,14 @@ def match_films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = catalog.select("imdb_id").where(F.col("imdb_id").isNotNull()).distinct()
     records = W.titled_films(parse_records(load_wiki(spark, data_dir)))
     return M.match_by_title(records.join(ids, "imdb_id", "left_anti"), catalog)
+
+
+def judge_film_matches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every matched pair with the ``probability`` that both sides describe one film.
+
+    Learned from how far titles, dates, running times and amounts agree over
+    all pairs; the compared pairs are kept in ``target``.
+    """
+    target = target or new_run_dir(spark, "compared-pairs")
+    create_table(_pairs(spark, data_dir).select("imdb_id", "pos", "kaggle_id", O.agreement_pattern().alias("pattern")), target)
+    return O.with_match_probability(spark.read.parquet(target))

@@ -19,7 +19,7 @@ CHARACTERS_PER_EDIT = 5
 MOST_EDITS = 2
 
 # Pairs whose longer title has more characters are found by their pieces.
-LONG_TITLE = 40
+LONG_TITLE = 24
 
 
 def _edits(length: Column) -> Column:

@@ -40,7 +40,7 @@ def altered(title, pick):
     return "".join(letters)
 
 
-@pytest.mark.parametrize("length", [3, 6, 11, 39, 41, 90])
+@pytest.mark.parametrize("length", [3, 6, 11, 23, 25, 90])
 def test_altered_titles(spark, length):
     pick = random.Random(length)
     rows = []

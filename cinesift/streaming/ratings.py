@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans.feed import top_films, weekly_counts
 from cinesift.plans.movies import rating_distribution
-from cinesift.sinks.versions import publish_version
+from cinesift.sinks.versions import batch_publisher
 
 
 def start_raw_load(ratings: DataFrame, target: str, checkpoint: str,
@@ -34,10 +34,10 @@ def start_rating_distribution(ratings: DataFrame, target: str, checkpoint: str,
     with the full current counts (one row per film, bounded by the catalogue).  Late rows count like
     any other.
     """
-    counts = rating_distribution(ratings)
+    counts, keep = rating_distribution(ratings), batch_publisher(target)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(batch, target)
+        keep(batch)
 
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
@@ -49,8 +49,10 @@ def start_weekly_top_films(feed: DataFrame, target: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep the most rated films of every week up to date at ``target``; each
     micro-batch publishes a new version (see ``sinks.versions``)."""
+    keep = batch_publisher(target)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(top_films(batch), target)
+        keep(top_films(batch))
 
     writer = (weekly_counts(feed).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinesift.plans import wiki as W
-from cinesift.sinks.versions import publish_version
+from cinesift.sinks.versions import batch_publisher
 from cinesift.sources.records import parse_records, quarantine_records
 
 
@@ -25,10 +25,10 @@ def start_wiki_dedup(raw: DataFrame, target: str, quarantine_target: str, checkp
     """Two queries over one record stream: the deduplicated ids, republished
     in full each batch, and the quarantine of texts that are not JSON objects,
     appended exactly once."""
-    dedup = first_film_per_id(raw)
+    dedup, keep = first_film_per_id(raw), batch_publisher(target)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(batch.select("pos", "imdb_id"), target)
+        keep(batch.select("pos", "imdb_id"))
 
     w1 = (dedup.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/dedup")
           .foreachBatch(publish))

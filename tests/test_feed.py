@@ -1,5 +1,6 @@
 """The ratings feed and the title matches on small made-up rows."""
 
+import os
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from cinesift.operators.order import with_rank
 from cinesift.plans.feed import current_ratings, late_rows
 from cinesift.plans.movies import match_by_title
 from cinesift.plans.wiki import titled_films
-from cinesift.sinks.versions import publish_version, read_newest
+from cinesift.sinks.versions import batch_publisher, publish_version, read_newest
 from cinesift.sources.records import parse_records
 from cinesift.sources.tables import ARRIVALS_SCHEMA, RATINGS_SCHEMA
 
@@ -97,3 +98,13 @@ def test_genre_ratings(spark, data_root):
     got = {(r.genre, r.release_year): (r.films, r.ratings, r.mean_rating)
            for r in genre_ratings_by_year(spark, d).collect()}
     assert got == want
+
+
+def test_a_stream_keeps_its_last_versions_and_those_of_others(spark, scratch):
+    table = scratch + "/table"
+    other = publish_version(spark.range(9), table)
+    publish = batch_publisher(table, keep=2)
+    for n in range(1, 6):
+        publish(spark.range(n))
+        assert read_newest(spark, table).count() == n
+    assert len(os.listdir(table)) == 3 and spark.read.parquet(other).count() == 9

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .common import free_name, quoted, stored, with_row_id
 from .components import components
-from .shingles import common_shingles, shingle_set
+from .shingles import common_shingles, shingle_sets
 
 #: Cells that count shingles to tell frequent from rare, and cells per row of the table of counts.
 CELLS, CELLS_A_ROW = 1 << 22, 1 << 14
@@ -47,8 +47,8 @@ def shingle_levels(docs: DataFrame, text: str, size: int) -> np.ndarray:
         total = np.zeros(CELLS, np.uint32)
         for batch in batches:
             held, n = [], 0
-            for one in batch["text"]:
-                held.append((shingle_set(one, size) >> np.uint64(42)).astype(np.int32))
+            for found in shingle_sets(batch["text"], size):
+                held.append((found >> np.uint64(42)).astype(np.int32))
                 n += len(held[-1])
                 if n > CELLS:
                     total += np.bincount(np.concatenate(held), minlength=CELLS).astype(np.uint32)
@@ -127,11 +127,11 @@ def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     """Keep the pairs of sets (``a``, ``b``) whose texts are alike."""
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        out, last, left = [], None, np.empty(0, np.uint64)
-        for x, y in zip(a, b, strict=True):
-            if x != last:
-                last, left = x, shingle_set(x, size)
-            right = shingle_set(y, size)
+        new = a != a.shift()  # pairs of one set often follow each other
+        out, lefts, left = [], shingle_sets(a[new], size), np.empty(0, np.uint64)
+        for other, right in zip(new, shingle_sets(b, size), strict=True):
+            if other:
+                left = next(lefts)
             both = common_shingles(left, right)
             out.append(100 * both >= percent * (len(left) + len(right) - both))
         return pd.Series(out, dtype="bool")
@@ -149,11 +149,10 @@ def near_components(docs: DataFrame, key: str, text: str, size: int, percent: in
         frequent = levels.value
         for batch in batches:
             rows = []
-            for one in batch:
-                found = shingle_set(one, size)
+            for found in shingle_sets(batch, size):
                 n = len(found)
                 level = frequent[found >> np.uint64(42)]
-                first = found[np.lexsort((found, level))[:n - -(-n * percent // 100) + 1]] if n else found
+                first = found[np.argsort(level, kind="stable")[:n - -(-n * percent // 100) + 1]] if n else found
                 parts = np.maximum(0, np.ceil(frequent[first >> np.uint64(42)] / 4 - np.log2(MOST_PER_HUB)))
                 tokens = (first >> np.uint64(PART_BITS) << np.uint64(PART_BITS)) | parts.astype(np.uint64)
                 rows.append((n, blake2b(found.tobytes(), digest_size=16).digest() if n else None, tokens.astype("<i8", casting="unsafe")))

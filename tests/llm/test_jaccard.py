@@ -8,6 +8,7 @@ import pytest
 from cinesift.llm import jaccard
 from cinesift.llm.components import components
 from cinesift.llm.jaccard import find_near_copies, keep_one_each
+from cinesift.llm.shingles import shingle_sets
 
 from .conftest import ODD_TEXTS
 from .samples import prose
@@ -35,6 +36,19 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def test_shingles_of_many_texts_at_once():
+    texts = [None, "", " \t\n", "a", "A b", "b a", "x" * 300 + " y", "x" * 299 + "z y", "12345678 12345678\x009", "É é\x0bÉ"]
+    texts += [edited(prose(g % 20, n=60), g, g % 4) for g in range(4000)] + ["a b  C d\re f", "a b c d e f"]
+    for size in (1, 4):
+        number, known = {}, {}  # one hash for each shingle, and one shingle for each hash
+        for text, found in zip(texts, shingle_sets(texts, size), strict=True):
+            own = shingles(text, size)
+            assert len(found) == len(own) and (found[1:] > found[:-1]).all()
+            number.setdefault(frozenset(own), found.tobytes())
+            known.setdefault(found.tobytes(), frozenset(own))
+            assert number[frozenset(own)] == found.tobytes() and known[found.tobytes()] == own
+
+
 @pytest.mark.parametrize(("size", "percent"), [(5, 80), (4, 85), (1, 50)])
 def test_components_match_all_pairs(table, size, percent):
     texts = [edited(prose(g, n=100), 100 * g + i, i % 5) for g in range(3) for i in range(25)]

@@ -78,7 +78,8 @@ def near_titles(titles: DataFrame) -> DataFrame:
     also with themselves, as several films may share a title and year.
     """
     shifts = list(range(-MOST_EDITS, MOST_EDITS + 1))
-    met = _keyed(titles, "a", [0], [0]).join(_keyed(titles, "b", [0, 1], shifts), ["key", "key_year"])
+    # Each title has hundreds of keys, which Spark's guess of the table's size leaves out, so neither side may be broadcast.
+    met = _keyed(titles, "a", [0], [0]).hint("merge").join(_keyed(titles, "b", [0, 1], shifts), ["key", "key_year"])
     distance = F.levenshtein("title_a", "title_b", MOST_EDITS)
     near = (met.where(F.col("title_a") != F.col("title_b")).withColumn("distance", distance)
             .where(F.col("distance").between(0, _edits(F.greatest(F.length("title_a"), F.length("title_b")))))

@@ -58,3 +58,9 @@ def test_catalogue(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         rows = [tuple(r) for r in clean_catalog(spark, folder).select("id", "title", "release_date").collect()]
         assert {tuple(r) for r in duplicate_films(spark, folder).collect()} == brute_force(rows)
+
+
+def test_keys_of_titles_are_not_broadcast(spark, scratch):
+    spark.createDataFrame([("a title", 1990)], "title string, year int").write.parquet(scratch + "/titles")
+    plan = near_titles.near_titles(spark.read.parquet(scratch + "/titles"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -1,10 +1,11 @@
 """The main text of web pages, by comparing each page with its neighbours on the site.
 
-Markup often says what is main text (``article``, ``main``) and what is not
-(``nav``, a class ``sidebar``).  Lines that it leaves open are decided by
-difference: pages of a host stand in the order of their URL paths, each page's
-lines are aligned with those of the pages beside it by longest common
-subsequence, and lines that they share belong to the template and go.
+Pages of a host stand in the order of their URL paths.  Each page's lines are
+aligned with those of the pages beside it by longest common subsequence, and
+lines that they share belong to the template and go.  Markup checks the outcome:
+where it says what is main text (``article``, ``main``), just that stays, as
+neighbours may quote the same paragraph, and what it names otherwise (``nav``, a
+class ``sidebar``) never stays.
 """
 
 from __future__ import annotations
@@ -119,26 +120,34 @@ class PageLines(HTMLParser):
             self.held.append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """A page's lines of main text, or those that may be, and whether its markup says that they are."""
-    lines = PageLines(html or "").lines
+def marked_lines(lines: list[tuple[str, str]]) -> tuple[list[str], bool]:
+    """Lines of main text, or those that may be, and whether markup says that they are."""
     main = [line for place, line in lines if place == MAIN]
     return (main, True) if main else ([line for _, line in lines], False)
 
 
-def shared_lines(own: list[str], other: list[str]) -> list[bool]:
+def page_lines(html: str | None) -> tuple[list[str], bool]:
+    """``marked_lines`` of a page."""
+    return marked_lines(PageLines(html or "").lines)
+
+
+def line_hash(line: str) -> int:
+    return int.from_bytes(blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def shared_lines(own: list, other: list) -> list[bool]:
     """Whether each line of ``own`` is in the longest common subsequence of both.
 
     Bits say where the subsequence grows along ``own``, a number for each line of
     ``other``.  Only some of these numbers are kept; those between are worked
     out again on the way back, so memory stays small for very long pages.
     """
-    places: dict[str, int] = {}
+    places: dict = {}
     for i, line in enumerate(own):
         places[line] = places.get(line, 0) | 1 << i
     full = (1 << len(own)) - 1
 
-    def grow(bits: int, line: str) -> int:
+    def grow(bits: int, line) -> int:
         same = bits & places.get(line, 0)
         return (bits + same | bits - same) & full
 
@@ -166,10 +175,10 @@ def shared_lines(own: list[str], other: list[str]) -> list[bool]:
     return found
 
 
-def own_lines(lines: list[str], *beside: list[str] | None) -> list[str]:
-    """``lines`` without those shared with every page beside it; all of them if there is none."""
+def own_lines(lines: list, *beside: list | None) -> list[bool]:
+    """Whether each of ``lines`` is missing on a page beside it; all of them are its own if there is none."""
     shared = [shared_lines(lines, other) for other in beside if other is not None]
-    return [line for i, line in enumerate(lines) if not shared or not all(s[i] for s in shared)]
+    return [not shared or not all(s[i] for s in shared) for i in range(len(lines))]
 
 
 def address(url: str | None) -> tuple[str | None, str | None]:
@@ -182,12 +191,13 @@ def address(url: str | None) -> tuple[str | None, str | None]:
 
 
 def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id") -> DataFrame:
-    """The main text of every row of ``pages``: ``key``, ``url`` and ``text``, its lines joined by line feeds.
+    """The main text of every row of ``pages``: ``key``, ``url``, ``text``, its lines joined by line feeds, and ``shared_lines``.
 
-    A null or empty page, or one without main text, has an empty text.  Pages of
-    one host that leave the same lines open count as one page, so copies don't
-    delete each other; a page without a host, or alone on its host, keeps its open
-    lines.  Repeated rows and keys come back as they are.
+    ``shared_lines`` is how many lines the pages beside it have too, whether
+    they are kept or not.  A null or empty page, or one without main text, has an
+    empty text.  Pages of one host with the same lines count as one page, so
+    copies don't delete each other; a page without a host, or alone on its host,
+    shares nothing.  Repeated rows and keys come back as they are.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,33 +207,36 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", key: s
                 at += len(part)
                 rows = []
                 for one, where in zip(part.to_pylist(), own["url"].to_pylist(), strict=True):
-                    lines, sure = page_lines(one)
+                    found = PageLines(one or "").lines
+                    lines, sure = marked_lines(found)
                     host, path = address(where)
-                    if sure or not lines or host is None:
-                        rows.append(("\n".join(lines), None, None, None, None))
-                    else:
-                        digest = blake2b("\n".join(lines).encode("utf-8", "replace"), digest_size=16).digest()
-                        rows.append((None, host, path, lines, digest))
-                kinds = (pa.string(), pa.string(), pa.string(), pa.list_(pa.string()), pa.binary())
+                    compared = bool(found) and host is not None
+                    hashes = [line_hash(line) for _, line in found] if compared else None
+                    digest = blake2b(repr(hashes).encode(), digest_size=16).digest() if compared else None
+                    text, left = ("\n".join(lines), None) if sure or not compared else (None, lines)
+                    rows.append((text, left, host if compared else None, path if compared else None, hashes, digest))
+                kinds = (pa.string(), pa.list_(pa.string()), pa.string(), pa.string(), pa.list_(pa.int64()), pa.binary())
                 columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-                yield pa.record_batch([own["key"], own["url"], *columns], ["key", "url", "text", "host", "path", "lines", "copy_of"])
+                yield pa.record_batch([own["key"], own["url"], *columns], ["key", "url", "text", "open_lines", "host", "path", "lines", "copy_of"])
 
     chosen = pages.select(F.col(quoted(key)).alias("key"), F.col(quoted(url)).alias("url"), F.col(quoted(html)).alias("html"))
     schema = StructType([*chosen.drop("html").schema, *StructType.fromDDL(
-        "text string, host string, path string, lines array<string>, copy_of binary")])
+        "text string, open_lines array<string>, host string, path string, lines array<bigint>, copy_of binary")])
     parsed = stored(chosen.mapInArrow(read, schema), "page-lines")
 
-    # Pages with open lines, copies once, numbered by host and path.
+    # Pages with lines, copies once, numbered by host and path.
     first = F.min_by(F.struct("path", "lines"), F.struct("path", "url"))
     distinct = parsed.where("lines is not null").groupBy("host", "copy_of").agg(first.alias("one")).select("host", "copy_of", "one.*")
     placed = stored(running_total(distinct.withColumn("one", F.lit(1).cast("bigint")), ["host", "path", "copy_of"], "one", "at"), "pages-in-order")
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<boolean>")
     def differing(lines: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-        return pa.array(["\n".join(own_lines(*row)) for row in zip(lines.to_pylist(), before.to_pylist(), after.to_pylist(), strict=True)], pa.string())
+        return pa.array([own_lines(*row) for row in zip(lines.to_pylist(), before.to_pylist(), after.to_pylist(), strict=True)], pa.list_(pa.bool_()))
 
     sides = [placed.select((F.col("at") + step).alias("at"), "host", F.col("lines").alias(name)) for step, name in ((1, "before"), (-1, "after"))]
     decided = (placed.join(sides[0], ["at", "host"], "left").join(sides[1], ["at", "host"], "left")
-               .select("host", "copy_of", differing("lines", "before", "after").alias("difference")))
-    return parsed.join(stored(decided, "page-differences"), ["host", "copy_of"], "left").select(
-        F.col("key").alias(key), F.col("url").alias(url), F.coalesce("text", "difference").alias("text"))
+               .select("host", "copy_of", differing("lines", "before", "after").alias("own")))
+    difference = F.array_join(F.filter("open_lines", lambda _, i: F.get("own", i)), "\n")
+    return parsed.drop("lines", "path").join(stored(decided, "page-differences"), ["host", "copy_of"], "left").select(
+        F.col("key").alias(key), F.col("url").alias(url), F.coalesce("text", difference).alias("text"),
+        F.when(F.col("own").isNull(), 0).otherwise(F.size(F.filter("own", lambda own: ~own))).cast("bigint").alias("shared_lines"))

@@ -122,4 +122,5 @@ def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_of_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
-    return extract_pages(spark.read.parquet(f"{data_dir}/pages.parquet")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+    return extract_pages(spark.read.parquet(f"{data_dir}/pages.parquet")).select(
+        "page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"), "shared_lines")

@@ -49,3 +49,12 @@ def test_pages_without_telling_markup_lose_what_their_neighbours_share(table):
         assert text[i].split("\n")[0] == "Top of the site"
     assert (text[9], text[10]) == ("x", "")
     assert extract_pages(table([], PAGES)).count() == 0
+
+
+def test_all_pages_are_compared_and_markup_checks_the_outcome(table):
+    def page(i, tag):
+        return f"<div>Top of the site</div><{tag}><p>{prose(i)}</p><p>Quoted everywhere</p></{tag}><div>All rights reserved</div>"
+
+    rows = [(i, f"http://a.example/{i}", page(i, "div" if i == 1 else "article"), 0) for i in range(3)]
+    found = {r.page_id: (r.text, r.shared_lines) for r in extract_pages(table(rows, PAGES)).collect()}
+    assert found == {0: (f"{prose(0)}\nQuoted everywhere", 3), 1: (prose(1), 3), 2: (f"{prose(2)}\nQuoted everywhere", 3)}

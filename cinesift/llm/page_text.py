@@ -17,11 +17,11 @@ from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .common import in_slices, quoted, running_total, stored
+from .common import in_slices, quoted, stored
 
 MAIN, OPEN, OTHER = "main", "open", "other"
 
@@ -190,6 +190,56 @@ def address(url: str | None) -> tuple[str | None, str | None]:
         return None, None
 
 
+def compare_neighbours(pages: DataFrame) -> DataFrame:
+    """``host, copy_of, own`` of pages given as ``host, path, copy_of, lines``: which lines are missing on a page beside it.
+
+    Copies count once.  Pages are sorted over the whole cluster, and each range
+    compares its own; only its first and last page look beyond it.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = page = None
+
+        def compared(after: dict | None) -> dict:
+            sides = [other["lines"] if other and other["host"] == page["host"] else None for other in (before, after)]
+            if before and after:
+                return {"host": page["host"], "copy_of": page["copy_of"], "own": own_lines(page["lines"], *sides)}
+            return page | {"before": sides[0], "after": sides[1], "first": before is None, "last": after is None}
+
+        for batch in batches:
+            rows = []
+            for following in batch.to_pylist():
+                if page:
+                    rows.append(compared(following))
+                before, page = page, following
+            yield pa.RecordBatch.from_pylist(rows, schema)
+        if page:
+            yield pa.RecordBatch.from_pylist([compared(None)], schema)
+
+    @F.arrow_udf("array<boolean>")
+    def differing(lines: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        return pa.array([own_lines(*row) for row in zip(lines.to_pylist(), before.to_pylist(), after.to_pylist(), strict=True)], pa.list_(pa.bool_()))
+
+    hashes = pa.list_(pa.int64())
+    schema = pa.schema({"host": pa.string(), "copy_of": pa.binary(), "own": pa.list_(pa.bool_()), "range_no": pa.int32(), "first": pa.bool_(),
+                        "last": pa.bool_(), "lines": hashes, "before": hashes, "after": hashes})
+    order = ["host", "path", "copy_of"]
+    distinct = pages.groupBy("host", "copy_of").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
+    ranges = (distinct.repartitionByRange(*order).sortWithinPartitions(*order)
+              .select("host", "copy_of", "lines", F.spark_partition_id().alias("range_no")))
+    found = stored(ranges.mapInArrow(compare, "host string, copy_of binary, own array<boolean>, range_no int, first boolean, last boolean, "
+                                              "lines array<bigint>, before array<bigint>, after array<bigint>"), "page-differences")
+
+    def beyond(other: Column) -> Column:
+        return F.when(other["host"] == F.col("host"), other["lines"])
+
+    ends, page = Window.orderBy("range_no", "last"), F.struct("host", "lines")  # one or two rows a range
+    ends_of_ranges = found.where("own is null").select(
+        "host", "copy_of", "lines", F.when(F.col("first"), beyond(F.lag(page).over(ends))).otherwise(F.col("before")).alias("before"),
+        F.when(F.col("last"), beyond(F.lead(page).over(ends))).otherwise(F.col("after")).alias("after"))
+    return found.where("own is not null").select("host", "copy_of", "own").union(
+        ends_of_ranges.select("host", "copy_of", differing("lines", "before", "after").alias("own")))
+
+
 def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id") -> DataFrame:
     """The main text of every row of ``pages``: ``key``, ``url``, ``text``, its lines joined by line feeds, and ``shared_lines``.
 
@@ -199,44 +249,37 @@ def extract_pages(pages: DataFrame, html: str = "html", url: str = "url", key: s
     copies don't delete each other; a page without a host, or alone on its host,
     shares nothing.  Repeated rows and keys come back as they are.
     """
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for part in in_slices(batch["html"]):
-                own = batch.slice(at, len(part))
-                at += len(part)
-                rows = []
-                for one, where in zip(part.to_pylist(), own["url"].to_pylist(), strict=True):
-                    found = PageLines(one or "").lines
-                    lines, sure = marked_lines(found)
-                    host, path = address(where)
-                    compared = bool(found) and host is not None
-                    hashes = [line_hash(line) for _, line in found] if compared else None
-                    digest = blake2b(repr(hashes).encode(), digest_size=16).digest() if compared else None
-                    text, left = ("\n".join(lines), None) if sure or not compared else (None, lines)
-                    rows.append((text, left, host if compared else None, path if compared else None, hashes, digest))
-                kinds = (pa.string(), pa.list_(pa.string()), pa.string(), pa.string(), pa.list_(pa.int64()), pa.binary())
-                columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-                yield pa.record_batch([own["key"], own["url"], *columns], ["key", "url", "text", "open_lines", "host", "path", "lines", "copy_of"])
+    kinds = {"text": "string", "open_lines": "array<string>", "host": "string", "path": "string", "copy_of": "binary", "lines": "array<bigint>"}
+    types = {"string": pa.string(), "array<string>": pa.list_(pa.string()), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}
+
+    def parsed(wanted: list[str], given: list[str]) -> DataFrame:
+        """A row for every page: columns of ``kinds`` after those of the table."""
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = 0
+                for part in in_slices(batch["html"]):
+                    own = batch.slice(at, len(part))
+                    at += len(part)
+                    rows = []
+                    for one, where in zip(part.to_pylist(), own["url"].to_pylist(), strict=True):
+                        found = PageLines(one or "").lines
+                        lines, sure = marked_lines(found)
+                        host, path = address(where) if found else (None, None)
+                        hashes = [line_hash(line) for _, line in found]
+                        row = {"host": host, "path": path, "lines": hashes, "copy_of": blake2b(repr(hashes).encode(), digest_size=16).digest()}
+                        whole = sure or host is None
+                        rows.append(row | {"text": "\n".join(lines) if whole else None, "open_lines": None if whole else lines})
+                    columns = [pa.array([r[c] for r in rows], types[kinds[c]]) for c in wanted]
+                    yield pa.record_batch([*(own[c] for c in given), *columns], [*given, *wanted])
+
+        made = StructType.fromDDL(", ".join(f"{c} {kinds[c]}" for c in wanted))
+        return chosen.mapInArrow(read, StructType([*chosen.select(*given).schema, *made]))
 
     chosen = pages.select(F.col(quoted(key)).alias("key"), F.col(quoted(url)).alias("url"), F.col(quoted(html)).alias("html"))
-    schema = StructType([*chosen.drop("html").schema, *StructType.fromDDL(
-        "text string, open_lines array<string>, host string, path string, lines array<bigint>, copy_of binary")])
-    parsed = stored(chosen.mapInArrow(read, schema), "page-lines")
-
-    # Pages with lines, copies once, numbered by host and path.
-    first = F.min_by(F.struct("path", "lines"), F.struct("path", "url"))
-    distinct = parsed.where("lines is not null").groupBy("host", "copy_of").agg(first.alias("one")).select("host", "copy_of", "one.*")
-    placed = stored(running_total(distinct.withColumn("one", F.lit(1).cast("bigint")), ["host", "path", "copy_of"], "one", "at"), "pages-in-order")
-
-    @F.arrow_udf("array<boolean>")
-    def differing(lines: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-        return pa.array([own_lines(*row) for row in zip(lines.to_pylist(), before.to_pylist(), after.to_pylist(), strict=True)], pa.list_(pa.bool_()))
-
-    sides = [placed.select((F.col("at") + step).alias("at"), "host", F.col("lines").alias(name)) for step, name in ((1, "before"), (-1, "after"))]
-    decided = (placed.join(sides[0], ["at", "host"], "left").join(sides[1], ["at", "host"], "left")
-               .select("host", "copy_of", differing("lines", "before", "after").alias("own")))
+    # Texts are many times larger than the hashes of their lines.  Parsing twice
+    # keeps them out of the comparison, so they are shuffled once and not stored.
+    own = compare_neighbours(parsed(["host", "path", "copy_of", "lines"], []).where("host is not null"))
     difference = F.array_join(F.filter("open_lines", lambda _, i: F.get("own", i)), "\n")
-    return parsed.drop("lines", "path").join(stored(decided, "page-differences"), ["host", "copy_of"], "left").select(
+    return parsed(["text", "open_lines", "host", "copy_of"], ["key", "url"]).join(own, ["host", "copy_of"], "left").select(
         F.col("key").alias(key), F.col("url").alias(url), F.coalesce("text", difference).alias("text"),
         F.when(F.col("own").isNull(), 0).otherwise(F.size(F.filter("own", lambda own: ~own))).cast("bigint").alias("shared_lines"))

@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cinesift.llm.page_text import extract_pages, page_lines, shared_lines
+from cinesift.llm.page_text import compare_neighbours, extract_pages, own_lines, page_lines, shared_lines
 
 from .samples import prose
 
@@ -58,3 +58,30 @@ def test_all_pages_are_compared_and_markup_checks_the_outcome(table):
     rows = [(i, f"http://a.example/{i}", page(i, "div" if i == 1 else "article"), 0) for i in range(3)]
     found = {r.page_id: (r.text, r.shared_lines) for r in extract_pages(table(rows, PAGES)).collect()}
     assert found == {0: (f"{prose(0)}\nQuoted everywhere", 3), 1: (prose(1), 3), 2: (f"{prose(2)}\nQuoted everywhere", 3)}
+
+
+def test_pages_at_the_ends_of_ranges_are_compared_too(spark, table):
+    schema = "host string, path string, copy_of binary, lines array<bigint>"
+    rows = [(f"h{i // 20}", f"/{i:03}", bytes([i]), [1, i % 3, i // 2, 100 + i]) for i in range(90)]
+    wanted = {}
+    for i, (host, _, copy, lines) in enumerate(rows):
+        beside = [rows[j][3] if 0 <= j < len(rows) and rows[j][0] == host else None for j in (i - 1, i + 1)]
+        wanted[host, copy] = own_lines(lines, *beside)
+    pages = table(rows + rows[:5], schema)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for ranges in (1, 7, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", ranges)
+            found = compare_neighbours(pages).collect()
+            assert len(found) == len(rows) and {(r.host, bytes(r.copy_of)): r.own for r in found} == wanted
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_texts_are_not_stored_on_the_way(table):
+    made = [(i, f"http://a.example/{i}", f"<article><p>{prose(i)}</p></article>", 0) for i in range(5)]
+    plan = extract_pages(table(made, PAGES))._jdf.queryExecution().optimizedPlan().toString()
+    stored = [line for line in plan.splitlines() if "Relation [" in line and "html#" not in line]
+    assert stored and not any("text#" in line or "open_lines#" in line for line in stored)

@@ -38,9 +38,26 @@ def byte_level_table(path: str, with_special: bool = True) -> UnitTable:
     as_names = {chr(b): name for b, name in byte_names().items()}
     names, tokenize = str.maketrans(as_names), tokenizer.model.tokenize
 
-    def encode(pieces: list[str]) -> Iterator[list[int]]:
-        for piece in pieces:
-            yield [t.id for t in tokenize(piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(names))]
+    # UTF-8 never has this byte.  Where no token joins it with others, it keeps pieces apart that are encoded in one call.
+    apart = as_names["\xff"]
+    alone = [i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if apart in token]
+    at_once = 1 if len(alone) != 1 or tokenizer.model.ignore_merges or tokenizer.model.dropout else 64
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        whole = b"\xff".join([piece.encode("utf-8", "surrogatepass") for piece in pieces]).decode("latin-1").translate(names)
+        named = whole.split(apart) if pieces else []
+        if at_once == 1:
+            yield from (np.array([t.id for t in tokenize(piece)], "<u4").tobytes() for piece in named)
+            return
+        ids: list[int] = []
+        for at in range(0, len(named), at_once):
+            ids += [t.id for t in tokenize(apart.join(named[at:at + at_once]))]
+            ids += alone
+        found = np.array(ids, "<u4")
+        ends, packed, start = (np.flatnonzero(found == alone[0]) * 4).tolist(), found.tobytes(), 0
+        for end in ends:
+            yield packed[start:end]
+            start = end + 4
 
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     return by_pieces(encode, special if with_special else {})

@@ -42,6 +42,19 @@ def test_encoding_matches_library_on_any_text(pieces, library, text):
     assert np.frombuffer(pieces.pack(pa.array([text]))[0].as_py(), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_looked_up_without_the_marks_after_them():
+    seen = []
+
+    def encode(pieces):
+        seen.extend(pieces)
+        return [[1]] * len(pieces)
+
+    table = by_pieces(encode, {"<|end|>": 0})
+    table.pack(pa.array(["a word, a word. it's\xa0 é (x)", None, "", " word!"]))
+    assert set(table.known) - set(seen) == {"<|end|>", " it's\xa0 é", " (x"}
+    assert table.pack(pa.array(["word<|end|>", "word, word"])).to_pylist()[0] == np.array([1, 0], "<u4").tobytes()
+
+
 def test_encoding_empty_table_and_clashing_column(table, tokenizer_file):
     assert encode_texts(table([]), tokenizer_file).count() == 0
     rows = encode_texts(table([("a", 5)], "text string, ids int"), tokenizer_file).collect()
